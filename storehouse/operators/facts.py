@@ -76,3 +76,19 @@ def fact_sales_lines(items: DataFrame, orders: DataFrame,
         "quantity",
         line_revenue().alias("total"),
     )
+
+
+def order_line_summary(items: DataFrame) -> DataFrame:
+    """Per order id: summed quantity, summed line price, revenue and number of lines.
+
+    ``revenue`` (quantity x price over lines with both factors) is NULL when
+    nothing adds.  Reports that group by order attributes start from this
+    order-grain summary, so lines are shuffled once, with partial aggregation,
+    and every later join runs at order grain.
+    """
+    return items.groupBy("order_id").agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("unit_price").alias("total"),
+        F.sum(line_revenue()).alias("revenue"),
+        F.count(F.lit(1)).alias("line_count"),
+    )

@@ -9,6 +9,12 @@ read the lines, not the fact, because the order-grain fact has no product.
 All functions expect one row per line id (see ``lines.distinct_by_id``).
 Aggregations run partially before their shuffle, so a hot product or day
 (product 3 is a tenth of all lines) costs one row per map task.
+
+Rollups grouped by order attributes (channel, customer country, the order
+itself) first total the lines per order id and join those totals to the
+orders: the join then runs at order grain, and the totals arrive already
+partitioned by ``order_id``, so only the orders side is shuffled for it.  Sums
+of per-order sums equal the sums over lines, NULL-skipping included.
 """
 
 from __future__ import annotations
@@ -16,8 +22,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storehouse.operators.facts import order_item_totals
 from storehouse.operators.keys import assign_ids
-from storehouse.operators.lines import items_with_category, items_with_country, items_with_order
+from storehouse.operators.lines import items_with_category, order_index, orders_with_country
+from storehouse.schemas import MONEY_SUM
 
 
 def _measures():
@@ -30,10 +38,20 @@ def agg_daily_sales_product(items: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("order_date").alias("date_id"), "product_id").agg(*_measures())
 
 
+def _by_order_attributes(items: DataFrame, header: DataFrame, keys, qty_name: str,
+                         money_name: str) -> DataFrame:
+    totals = order_item_totals(items)
+    joined = totals.join(header, "order_id", "left")
+    return joined.groupBy(*keys).agg(
+        F.sum("quantity").alias(qty_name),
+        F.sum("total").cast(MONEY_SUM).alias(money_name))
+
+
 def agg_daily_sales_channel(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Quantity and summed line price per order date and sales channel (exact text)."""
-    return items_with_order(items, orders, "sales_channel").groupBy(
-        F.col("order_date").alias("date_id"), "sales_channel").agg(*_measures())
+    return _by_order_attributes(
+        items, order_index(orders, "sales_channel"),
+        [F.col("order_date").alias("date_id"), "sales_channel"], "total_quantity", "total_sales")
 
 
 def agg_daily_sales_category(items: DataFrame, orders: DataFrame,
@@ -48,9 +66,11 @@ def agg_sales_country_channel(items: DataFrame, orders: DataFrame,
     """Quantity and summed line price per order date and customer country.
 
     Despite the table's name it has no channel: the country is the customer's.
+    Customers are joined to orders (order grain) before the line totals.
     """
-    return items_with_country(items, orders, customers).groupBy(
-        F.col("order_date").alias("date_id"), "country").agg(*_measures())
+    header = order_index(orders_with_country(orders, customers), "country")
+    return _by_order_attributes(items, header, [F.col("order_date").alias("date_id"), "country"],
+                                "total_quantity", "total_sales")
 
 
 def agg_frequent_customers(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -61,11 +81,12 @@ def agg_frequent_customers(items: DataFrame, orders: DataFrame) -> DataFrame:
     with no threshold.  It groups by the orders-side id, so all lines without a
     matching order collapse into one all-NULL row.
     """
-    index = orders.select(F.col("id").alias("__order"), "order_date")
-    joined = items.join(index, items["order_id"] == index["__order"], "left")
-    return joined.groupBy(
-        F.col("order_date").alias("date_id"), F.col("__order").alias("customer_id")
-    ).agg(F.sum("quantity").alias("total_orders"), F.sum("unit_price").alias("total_spent"))
+    header = orders.select(F.col("id").alias("order_id"), "order_date",
+                           F.col("id").alias("__matched_order"))
+    return _by_order_attributes(
+        items, header,
+        [F.col("order_date").alias("date_id"), F.col("__matched_order").alias("customer_id")],
+        "total_orders", "total_spent")
 
 
 def with_rollup_ids(rollup: DataFrame, group_col: str, start=1) -> DataFrame:
