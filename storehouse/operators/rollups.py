@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from storehouse.operators.facts import order_item_totals
 from storehouse.operators.keys import assign_ids
-from storehouse.operators.lines import items_with_category, order_index, orders_with_country
+from storehouse.operators.lines import (items_with_category, items_with_order, order_index,
+                                        orders_with_country)
 from storehouse.schemas import MONEY_SUM
 
 
