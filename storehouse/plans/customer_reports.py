@@ -123,3 +123,50 @@ def top_customers_by_revenue(spark: SparkSession, source_root: str, top: int = 1
     ranking = F.row_number().over(
         Window.orderBy(F.col("revenue").desc(), F.col("customer_id").asc()))
     return best.select(ranking.cast("int").alias("rank"), "customer_id", "revenue", "order_count")
+
+
+SEGMENT_RULES = (
+    ("champions", "r_score >= 4 AND f_score >= 4 AND m_score >= 4"),
+    ("loyal", "f_score >= 4"),
+    ("new", "r_score >= 4 AND f_score <= 2"),
+    ("at_risk", "r_score <= 2 AND f_score >= 3"),
+    ("hibernating", "r_score <= 2 AND f_score <= 2"),
+)
+DEFAULT_SEGMENT = "potential"
+
+
+def _quintile_score(value: F.Column, cutoffs: F.Column, higher_is_better: bool) -> F.Column:
+    """1..5 by the position of ``value`` among four quintile cutoffs."""
+    above = sum((value > cutoffs[i]).cast("int") for i in range(4))
+    score = above + 1
+    return score if higher_is_better else (6 - score)
+
+
+def customer_segments(spark: SparkSession, source_root: str,
+                      reference_date: dt.date = RFM_REFERENCE_DATE) -> DataFrame:
+    """Behavioural segments from recency, frequency and spend quintiles.
+
+    Scores 1..5 per dimension come from approximate quintile cutoffs
+    (``percentile_approx`` merges per-partition sketches; the cutoffs are a
+    scalar subquery, not a broadcast of customers).  Segments then follow
+    fixed rules on the scores, first match wins: champions, loyal, new,
+    at_risk, hibernating, otherwise potential.
+    """
+    rfm = customer_rfm(spark, source_root, reference_date)
+    probabilities = [0.2, 0.4, 0.6, 0.8]
+    cutoffs = rfm.agg(
+        F.percentile_approx("recency_days", probabilities).alias("r"),
+        F.percentile_approx("frequency", probabilities).alias("f"),
+        F.percentile_approx("monetary", probabilities).alias("m"))
+    r_cut = cutoffs.select("r").scalar()
+    f_cut = cutoffs.select("f").scalar()
+    m_cut = cutoffs.select("m").scalar()
+    scored = rfm.select(
+        "customer_id", "recency_days", "frequency", "monetary",
+        _quintile_score(F.col("recency_days"), r_cut, higher_is_better=False).alias("r_score"),
+        _quintile_score(F.col("frequency"), f_cut, higher_is_better=True).alias("f_score"),
+        _quintile_score(F.col("monetary"), m_cut, higher_is_better=True).alias("m_score"))
+    segment = F.lit(DEFAULT_SEGMENT)
+    for name, rule in reversed(SEGMENT_RULES):
+        segment = F.when(F.expr(rule), F.lit(name)).otherwise(segment)
+    return scored.withColumn("segment", segment)
