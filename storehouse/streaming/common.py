@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storehouse.operators.merge import upsert
 from storehouse.schemas import SOURCES, TableSpec
 from storehouse.session import shared_dir
 from storehouse.sinks.publish import publish_table, read_table
@@ -67,20 +68,6 @@ def stream_paths(spark: SparkSession, job: str, source_root: str,
     return StreamPaths(f"{base}/{job}/{digest}/checkpoint", f"{base}/{job}/{digest}/tables")
 
 
-def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``current`` whose key is not in ``changes``, plus all of ``changes``.
-
-    Keys compare NULL-safely, so a NULL date or product is a key value like
-    any other.
-    """
-    cond = None
-    for k in keys:
-        eq = current[k].eqNullSafe(changes[k])
-        cond = eq if cond is None else cond & eq
-    kept = current.join(changes, cond, "left_anti")
-    return kept.unionByName(changes.select(*current.columns))
-
-
 def upsert_sink(tables: str, spec: TableSpec, keys: Sequence[str]):
     """A ``foreachBatch`` function that upserts each micro-batch into ``spec``'s table."""
 
