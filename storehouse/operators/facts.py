@@ -27,9 +27,13 @@ def order_item_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per order with its date, customer, channel and line totals."""
-    totals = order_item_totals(items).where(F.col("order_id").isNotNull())
+def fact_sales(orders: DataFrame, items: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """One row per order with its date, customer, channel and line totals.
+
+    ``totals`` may pass precomputed ``order_item_totals(items)``.
+    """
+    totals = totals if totals is not None else order_item_totals(items)
+    totals = totals.where(F.col("order_id").isNotNull())
     joined = orders.join(totals, orders["id"] == totals["order_id"], "left")
     return joined.select(
         orders["id"].alias("id"),

@@ -40,19 +40,24 @@ def agg_daily_sales_product(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _by_order_attributes(items: DataFrame, header: DataFrame, keys, qty_name: str,
-                         money_name: str) -> DataFrame:
-    totals = order_item_totals(items)
+                         money_name: str, totals: DataFrame | None = None) -> DataFrame:
+    totals = totals if totals is not None else order_item_totals(items)
     joined = totals.join(header, "order_id", "left")
     return joined.groupBy(*keys).agg(
         F.sum("quantity").alias(qty_name),
         F.sum("total").cast(MONEY_SUM).alias(money_name))
 
 
-def agg_daily_sales_channel(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Quantity and summed line price per order date and sales channel (exact text)."""
+def agg_daily_sales_channel(items: DataFrame, orders: DataFrame,
+                            totals: DataFrame | None = None) -> DataFrame:
+    """Quantity and summed line price per order date and sales channel (exact text).
+
+    ``totals`` may pass precomputed ``order_item_totals(items)``.
+    """
     return _by_order_attributes(
         items, order_index(orders, "sales_channel"),
-        [F.col("order_date").alias("date_id"), "sales_channel"], "total_quantity", "total_sales")
+        [F.col("order_date").alias("date_id"), "sales_channel"], "total_quantity", "total_sales",
+        totals)
 
 
 def agg_daily_sales_category(items: DataFrame, orders: DataFrame,
@@ -62,8 +67,8 @@ def agg_daily_sales_category(items: DataFrame, orders: DataFrame,
         F.col("order_date").alias("date_id"), "category").agg(*_measures())
 
 
-def agg_sales_country_channel(items: DataFrame, orders: DataFrame,
-                              customers: DataFrame) -> DataFrame:
+def agg_sales_country_channel(items: DataFrame, orders: DataFrame, customers: DataFrame,
+                              totals: DataFrame | None = None) -> DataFrame:
     """Quantity and summed line price per order date and customer country.
 
     Despite the table's name it has no channel: the country is the customer's.
@@ -71,10 +76,11 @@ def agg_sales_country_channel(items: DataFrame, orders: DataFrame,
     """
     header = order_index(orders_with_country(orders, customers), "country")
     return _by_order_attributes(items, header, [F.col("order_date").alias("date_id"), "country"],
-                                "total_quantity", "total_sales")
+                                "total_quantity", "total_sales", totals)
 
 
-def agg_frequent_customers(items: DataFrame, orders: DataFrame) -> DataFrame:
+def agg_frequent_customers(items: DataFrame, orders: DataFrame,
+                           totals: DataFrame | None = None) -> DataFrame:
     """Per order date and *order*: summed quantity and summed line price.
 
     This is the warehouse's "frequent customers" table as it has always been
@@ -87,7 +93,7 @@ def agg_frequent_customers(items: DataFrame, orders: DataFrame) -> DataFrame:
     return _by_order_attributes(
         items, header,
         [F.col("order_date").alias("date_id"), F.col("__matched_order").alias("customer_id")],
-        "total_orders", "total_spent")
+        "total_orders", "total_spent", totals)
 
 
 def with_rollup_ids(rollup: DataFrame, group_col: str, start=1) -> DataFrame:

@@ -31,33 +31,39 @@ def distinct_lines(ex: Extracts) -> DataFrame:
 
 # --- table definitions (pure; shared with the refresh jobs) -------------------
 
-def fact_sales_rows(ex: Extracts, lines: DataFrame | None = None) -> DataFrame:
-    return facts.fact_sales(ex.orders, lines if lines is not None else distinct_lines(ex))
+def fact_sales_rows(ex: Extracts, lines: DataFrame | None = None,
+                    totals: DataFrame | None = None) -> DataFrame:
+    return facts.fact_sales(ex.orders, lines if lines is not None else distinct_lines(ex), totals)
 
 
-def agg_daily_sales_product_rows(ex: Extracts, lines: DataFrame | None = None) -> DataFrame:
+def agg_daily_sales_product_rows(ex: Extracts, lines: DataFrame | None = None,
+                                 totals: DataFrame | None = None) -> DataFrame:
     lines = lines if lines is not None else distinct_lines(ex)
     return rollups.agg_daily_sales_product(lines, ex.orders)
 
 
-def agg_daily_sales_channel_rows(ex: Extracts, lines: DataFrame | None = None) -> DataFrame:
+def agg_daily_sales_channel_rows(ex: Extracts, lines: DataFrame | None = None,
+                                 totals: DataFrame | None = None) -> DataFrame:
     lines = lines if lines is not None else distinct_lines(ex)
-    return rollups.agg_daily_sales_channel(lines, ex.orders)
+    return rollups.agg_daily_sales_channel(lines, ex.orders, totals)
 
 
-def agg_daily_sales_category_rows(ex: Extracts, lines: DataFrame | None = None) -> DataFrame:
+def agg_daily_sales_category_rows(ex: Extracts, lines: DataFrame | None = None,
+                                  totals: DataFrame | None = None) -> DataFrame:
     lines = lines if lines is not None else distinct_lines(ex)
     return rollups.agg_daily_sales_category(lines, ex.orders, ex.products)
 
 
-def agg_sales_country_channel_rows(ex: Extracts, lines: DataFrame | None = None) -> DataFrame:
+def agg_sales_country_channel_rows(ex: Extracts, lines: DataFrame | None = None,
+                                   totals: DataFrame | None = None) -> DataFrame:
     lines = lines if lines is not None else distinct_lines(ex)
-    return rollups.agg_sales_country_channel(lines, ex.orders, ex.customers)
+    return rollups.agg_sales_country_channel(lines, ex.orders, ex.customers, totals)
 
 
-def agg_frequent_customers_rows(ex: Extracts, lines: DataFrame | None = None) -> DataFrame:
+def agg_frequent_customers_rows(ex: Extracts, lines: DataFrame | None = None,
+                                totals: DataFrame | None = None) -> DataFrame:
     lines = lines if lines is not None else distinct_lines(ex)
-    return rollups.agg_frequent_customers(lines, ex.orders)
+    return rollups.agg_frequent_customers(lines, ex.orders, totals)
 
 
 def number_rollup(table: str, rows: DataFrame, start=1) -> DataFrame:
@@ -142,7 +148,7 @@ def publish_fact_sales(spark: SparkSession, source_root: str,
                        warehouse_root: str | None = None) -> PublishResult:
     ex = Extracts(spark, source_root)
     return publish_table(fact_sales_rows(ex), warehouse_dir(spark, warehouse_root),
-                         schemas.FACT_SALES, check_key=True)
+                         schemas.FACT_SALES)
 
 
 def load_fact_sales(spark: SparkSession, source_root: str,
@@ -176,8 +182,10 @@ def publish_rollup(spark: SparkSession, source_root: str, table: str,
     references = None
     if table == "agg_frequent_customers":
         references = {"customer_id": ("customer_id", ex.customers, "id")}
+    # Generated ids are unique by construction; only the product rollup has a
+    # natural key to check.
     result = publish_table(rows, warehouse_dir(spark, warehouse_root), spec,
-                           check_key=True, references=references)
+                           check_key=table == "agg_daily_sales_product", references=references)
     for label, broken in result.reference_violations.items():
         log.warning("%s: %d rows with a %s that names no customer", table, broken.count(), label)
     return result

@@ -2,9 +2,10 @@
 
 ``refresh_warehouse`` rebuilds every loaded table in dependency order:
 dimensions and calendar, then the sales fact, then the rollups.  The order
-lines are de-duplicated once and staged as a reliable checkpoint in the shared
-checkpoint folder, so the largest extract is shuffled once for all six tables
-that read it.  Each table is published atomically (see ``sinks.publish``): a
+lines are de-duplicated once, and totalled once per order, and both are staged
+as Parquet in the shared folder: the largest extract is shuffled once for all
+six tables that read it, and the fact and the rollups grouped by order
+attributes read the order-grain totals instead of the lines.  Each table is published atomically (see ``sinks.publish``): a
 stop part-way leaves every table either at its previous or at its new
 version, and running again simply republishes the same rows.
 
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from storehouse import schemas
 from storehouse.operators.keys import check_foreign_key
 from storehouse.plans import loads
-from storehouse.session import warehouse_dir
+from storehouse.operators.facts import order_item_totals
+from storehouse.session import new_scratch_dir, warehouse_dir
 from storehouse.sinks.publish import current_version, publish_table, read_table
 from storehouse.sources.extracts import Extracts
 
@@ -51,7 +53,8 @@ def _dimension_rows(ex: Extracts, table: str, source: str) -> DataFrame:
     return getattr(dimensions, table)(ex.table(source))
 
 
-def _rows_for(ex: Extracts, table: str, lines: DataFrame) -> DataFrame:
+def _rows_for(ex: Extracts, table: str, lines: DataFrame,
+              totals: DataFrame | None = None) -> DataFrame:
     builders = {
         "fact_sales": loads.fact_sales_rows,
         "agg_daily_sales_product": loads.agg_daily_sales_product_rows,
@@ -60,12 +63,35 @@ def _rows_for(ex: Extracts, table: str, lines: DataFrame) -> DataFrame:
         "agg_sales_country_channel": loads.agg_sales_country_channel_rows,
         "agg_frequent_customers": loads.agg_frequent_customers_rows,
     }
-    return builders[table](ex, lines)
+    return builders[table](ex, lines, totals)
 
 
-def staged_lines(ex: Extracts) -> DataFrame:
-    """De-duplicated order lines, materialised once in the shared checkpoint folder."""
-    return loads.distinct_lines(ex).checkpoint(eager=True)
+def _natural_key(table: str) -> bool:
+    """Tables whose key comes from the data (checked); the others number their own ids."""
+    return table not in ("agg_daily_sales_channel", "agg_daily_sales_category",
+                         "agg_sales_country_channel", "agg_frequent_customers")
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared directory and read it back.
+
+    Cuts the lineage: later jobs read the staged files instead of recomputing,
+    and a lost executor cannot force the upstream shuffles to run again.
+    """
+    path = new_scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def staged_inputs(ex: Extracts) -> tuple[DataFrame, DataFrame]:
+    """(lines, order totals): de-duplicated lines and their per-order totals, staged once.
+
+    The fact and the rollups grouped by order attributes read the order-grain
+    totals; the product and category rollups read the lines.
+    """
+    lines = stage(loads.distinct_lines(ex), "lines")
+    totals = stage(order_item_totals(lines), "order_totals")
+    return lines, totals
 
 
 def refresh_warehouse(spark: SparkSession, source_root: str,
@@ -88,13 +114,14 @@ def refresh_warehouse(spark: SparkSession, source_root: str,
     result = publish_table(loads.dim_date_rows(ex), warehouse, schemas.DIM_DATE, check_key=True)
     report.append(("dim_date", result.row_count, result.published))
 
-    lines = staged_lines(ex)
-    result = publish_table(_rows_for(ex, "fact_sales", lines), warehouse, schemas.FACT_SALES,
-                           check_key=True)
+    lines, totals = staged_inputs(ex)
+    result = publish_table(_rows_for(ex, "fact_sales", lines, totals), warehouse,
+                           schemas.FACT_SALES, check_key=True)
     report.append(("fact_sales", result.row_count, result.published))
     for table in ROLLUPS:
-        rows = loads.number_rollup(table, _rows_for(ex, table, lines))
-        result = publish_table(rows, warehouse, schemas.WAREHOUSE[table], check_key=True)
+        rows = loads.number_rollup(table, _rows_for(ex, table, lines, totals))
+        result = publish_table(rows, warehouse, schemas.WAREHOUSE[table],
+                               check_key=_natural_key(table))
         if table == "agg_frequent_customers":
             broken = check_foreign_key(result.rows, "customer_id", ex.customers).count()
             log.warning("agg_frequent_customers: %d rows name no customer", broken)
@@ -128,22 +155,22 @@ def refresh_days(spark: SparkSession, source_root: str, start: dt.date | None =
     warehouse = warehouse_dir(spark, warehouse_root)
     if start is None or end is None:
         start, end = last_month_of_orders(ex)
-    lines = staged_lines(ex)
+    lines, totals = staged_inputs(ex)
     in_range = F.col("date_id").between(F.lit(start), F.lit(end))
     report: list[tuple[str, int]] = []
     for table in DATED_TABLES:
         spec = schemas.WAREHOUSE[table]
         if load_missing and current_version(spark, warehouse, table) is None:
-            publish_table(loads.number_rollup(table, _rows_for(ex, table, lines)), warehouse,
-                          spec, check_key=True)
+            publish_table(loads.number_rollup(table, _rows_for(ex, table, lines, totals)),
+                          warehouse, spec, check_key=_natural_key(table))
         current = read_table(spark, warehouse, spec)
         kept = current.where(F.col("date_id").isNull() | ~in_range)
-        fresh = _rows_for(ex, table, lines).where(in_range)
+        fresh = _rows_for(ex, table, lines, totals).where(in_range)
         if "id" in spec.column_names and table != "fact_sales":
             next_id = F.coalesce(current.select(F.max("id")).scalar(), F.lit(0)) + 1
             fresh = loads.number_rollup(table, fresh, start=next_id)
         result = publish_table(kept.unionByName(fresh.select(*spec.column_names)), warehouse,
-                               spec, check_key=True)
+                               spec, check_key=_natural_key(table))
         dated = result.rows.where(in_range).count()
         log.info("%s: %d rows dated %s..%s (published=%s)", table, dated, start, end,
                  result.published)
