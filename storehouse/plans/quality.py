@@ -345,14 +345,16 @@ def rollup_consistency_check(spark: SparkSession, source_root: str) -> DataFrame
     ]
     out = None
     for name, rows, qty, sales, source in tables:
-        totals = rows.agg(F.sum(qty).cast("bigint").alias("total_quantity"),
-                          F.sum(sales).cast(money).alias("total_sales"))
-        # Both sides are single-row totals; the constant key pairs them.
-        part = totals.withColumn("__k", F.lit(1)).join(
-            source.withColumn("__k", F.lit(1)), "__k").select(
-            F.lit(name).alias("table"), "total_quantity", "total_sales", "source_quantity",
-            "source_sales",
-            (F.col("total_quantity").eqNullSafe(F.col("source_quantity"))
-             & F.col("total_sales").eqNullSafe(F.col("source_sales"))).alias("consistent"))
+        # The source totals are single-row scalar subqueries beside the table's totals.
+        source_quantity = source.select("source_quantity").scalar()
+        source_sales = source.select("source_sales").scalar()
+        part = rows.agg(F.sum(qty).cast("bigint").alias("total_quantity"),
+                        F.sum(sales).cast(money).alias("total_sales")).select(
+            F.lit(name).alias("table"), "total_quantity", "total_sales",
+            source_quantity.alias("source_quantity"), source_sales.alias("source_sales"))
+        part = part.withColumn(
+            "consistent",
+            F.col("total_quantity").eqNullSafe(F.col("source_quantity"))
+            & F.col("total_sales").eqNullSafe(F.col("source_sales")))
         out = part if out is None else out.unionByName(part)
     return out
