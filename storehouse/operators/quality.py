@@ -86,7 +86,8 @@ def profile(df: DataFrame, table: str) -> DataFrame:
                  F.col(f"__d{i}").alias("distinct_count"))
         for i, c in enumerate(cols)
     ])
-    return summary.select(F.col("__rows").alias("row_count"), F.explode(per_column).alias("p")).select(
+    exploded = summary.select(F.col("__rows").alias("row_count"), F.explode(per_column).alias("p"))
+    return exploded.select(
         F.lit(table).alias("table"),
         F.col("p.column").alias("column"),
         F.col("row_count").cast("bigint").alias("row_count"),

@@ -32,7 +32,10 @@ def _orders_with_revenue(ex: Extracts, how: str = "left") -> DataFrame:
 
 def customer_rfm(spark: SparkSession, source_root: str,
                  reference_date: dt.date = RFM_REFERENCE_DATE) -> DataFrame:
-    """Days since the last order, order count and spend per customer, over dated orders with lines."""
+    """Days since the last order, order count and spend per customer.
+
+    Only dated orders of a known customer with at least one line count.
+    """
     ex = Extracts(spark, source_root)
     orders = _orders_with_revenue(ex, how="inner").where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())

@@ -13,6 +13,7 @@ from storehouse.plans.loads import distinct_lines
 from storehouse.sources.extracts import Extracts
 
 SLOW_MOVING_DAYS = 90
+COVER_WINDOW_DAYS = 28
 
 
 def distinct_movements(ex: Extracts) -> DataFrame:
@@ -102,3 +103,53 @@ def supplier_inbound_volume(spark: SparkSession, source_root: str) -> DataFrame:
     return joined.groupBy(month_start("movement_date").alias("month"), "supplier_id").agg(
         F.sum("quantity").alias("inbound_quantity"),
         F.count(F.lit(1)).alias("movement_count"))
+
+
+def inventory_value_by_store(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per store: stock positions, units on hand and their value at catalogue price.
+
+    Only positive balances hold value; negative positions are counted apart, and
+    units of products without a catalogue price are reported as unpriced.
+    """
+    ex = Extracts(spark, source_root)
+    balances = inventory.stock_on_hand(distinct_movements(ex))
+    prices = ex.products.select(F.col("id").alias("product_id"), "unit_price")
+    priced = balances.join(prices, "product_id", "left")
+    positive = F.col("balance") > 0
+    return priced.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.coalesce(F.sum(F.when(positive, F.col("balance"))), F.lit(0)).cast("bigint")
+        .alias("units_on_hand"),
+        F.coalesce(F.sum(F.when(positive, F.col("balance") * F.col("unit_price"))), F.lit(0))
+        .cast("decimal(38,2)").alias("stock_value"),
+        F.count_if(F.col("balance") < 0).alias("negative_positions"),
+        F.coalesce(F.sum(F.when(positive & F.col("unit_price").isNull(), F.col("balance"))),
+                   F.lit(0)).cast("bigint").alias("unpriced_units"))
+
+
+def stock_cover_days(spark: SparkSession, source_root: str,
+                     window_days: int = COVER_WINDOW_DAYS) -> DataFrame:
+    """Per product: stock on hand over all stores, recent daily sales and days of cover.
+
+    The sales rate is units sold in orders dated in the last ``window_days``
+    days of order history, divided by ``window_days``.  Cover is balance / rate
+    when both are positive.
+    """
+    ex = Extracts(spark, source_root)
+    latest = ex.orders.select(F.max("order_date")).scalar()
+    recent_orders = ex.orders.where(
+        F.col("order_date").between(F.date_sub(latest, window_days - 1), latest)).select(
+        F.col("id").alias("order_id"))
+    sold = distinct_lines(ex).join(recent_orders, "order_id", "left_semi").where(
+        F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum("quantity").alias("__sold"))
+    balances = inventory.product_balances(distinct_movements(ex)).withColumnRenamed(
+        "product_id", "__balance_product")
+    products = ex.products.select("id")
+    joined = products.join(balances, F.col("id") == F.col("__balance_product"), "left").join(
+        sold, F.col("id") == sold["product_id"], "left")
+    balance = F.coalesce(F.col("balance"), F.lit(0)).cast("bigint")
+    rate = F.coalesce(F.col("__sold"), F.lit(0)).cast("double") / F.lit(float(window_days))
+    return joined.select(
+        "id", balance.alias("balance"), rate.alias("daily_units"),
+        F.when((balance > 0) & (rate > 0), balance.cast("double") / rate).alias("cover_days"))

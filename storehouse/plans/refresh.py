@@ -5,9 +5,10 @@ dimensions and calendar, then the sales fact, then the rollups.  The order
 lines are de-duplicated once, and totalled once per order, and both are staged
 as Parquet in the shared folder: the largest extract is shuffled once for all
 six tables that read it, and the fact and the rollups grouped by order
-attributes read the order-grain totals instead of the lines.  Each table is published atomically (see ``sinks.publish``): a
-stop part-way leaves every table either at its previous or at its new
-version, and running again simply republishes the same rows.
+attributes read the order-grain totals instead of the lines.  Each table is
+published atomically (see ``sinks.publish``): a stop part-way leaves every
+table either at its previous or at its new version, and running again simply
+republishes the same rows.
 
 ``refresh_days`` replaces one inclusive range of order dates in the fact and
 the five rollups.  Each table's next version is its current rows outside the

@@ -26,7 +26,9 @@ from pyspark.sql import types as T
 
 from storehouse.schemas import TableSpec
 
-STATEMENT = r"(?is)^\s*INSERT\s+INTO\s+([A-Za-z_][A-Za-z0-9_.]*)\s*\(([^)]*)\)\s*VALUES\s*\((.*)\)\s*;?\s*$"
+# INSERT INTO <table> (<columns>) VALUES (<values>);  groups: table, columns, values
+STATEMENT = (r"(?is)^\s*INSERT\s+INTO\s+([A-Za-z_][A-Za-z0-9_.]*)\s*\(([^)]*)\)"
+             r"\s*VALUES\s*\((.*)\)\s*;?\s*$")
 TOKEN = r"'(?:[^']|'')*'|(?i:NULL)|[-+]?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 TOKEN_LIST = r"^\s*X(\s*,\s*X)*\s*$"
 REJECT_SCHEMA = "file string, line_number bigint, line string, reason string"
@@ -95,7 +97,8 @@ def parse_insert_dump(spark: SparkSession, path: str, spec: TableSpec,
         .when(~F.col("__tokenized"), F.lit("values do not parse"))
         .when(F.size("__names") != F.size("__tokens"),
               F.lit("value count does not match column count"))
-        .when(F.size(unknown) > 0, F.concat(F.lit("unknown column "), F.try_element_at(unknown, F.lit(1))))
+        .when(F.size(unknown) > 0,
+              F.concat(F.lit("unknown column "), F.try_element_at(unknown, F.lit(1))))
         .when(F.size(F.array_distinct("__names")) != F.size("__names"),
               F.lit("repeated column")))
     valued = parsed.withColumn("__reason", structural).withColumn(

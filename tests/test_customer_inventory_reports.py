@@ -16,6 +16,7 @@ JOBS = {
     "catalogue_stock_reconciliation": inventory_reports,
     "sell_through_by_product": inventory_reports, "slow_moving_products": inventory_reports,
     "supplier_inbound_volume": inventory_reports,
+    "inventory_value_by_store": inventory_reports, "stock_cover_days": inventory_reports,
 }
 
 
