@@ -148,7 +148,7 @@ def publish_fact_sales(spark: SparkSession, source_root: str,
                        warehouse_root: str | None = None) -> PublishResult:
     ex = Extracts(spark, source_root)
     return publish_table(fact_sales_rows(ex), warehouse_dir(spark, warehouse_root),
-                         schemas.FACT_SALES)
+                         schemas.FACT_SALES, sort_within=("date_id",))
 
 
 def load_fact_sales(spark: SparkSession, source_root: str,
@@ -185,7 +185,8 @@ def publish_rollup(spark: SparkSession, source_root: str, table: str,
     # Generated ids are unique by construction; only the product rollup has a
     # natural key to check.
     result = publish_table(rows, warehouse_dir(spark, warehouse_root), spec,
-                           check_key=table == "agg_daily_sales_product", references=references)
+                           check_key=table == "agg_daily_sales_product", references=references,
+                           sort_within=("date_id",))
     for label, broken in result.reference_violations.items():
         log.warning("%s: %d rows with a %s that names no customer", table, broken.count(), label)
     return result

@@ -30,7 +30,7 @@ from storehouse.operators.keys import check_foreign_key
 from storehouse.plans import loads
 from storehouse.operators.facts import order_item_totals
 from storehouse.session import new_scratch_dir, warehouse_dir
-from storehouse.sinks.publish import current_version, publish_table, read_table
+from storehouse.sinks.publish import current_version, publish_table, read_table, remove_folder
 from storehouse.sources.extracts import Extracts
 
 log = logging.getLogger("storehouse")
@@ -73,28 +73,35 @@ def _natural_key(table: str) -> bool:
                          "agg_sales_country_channel", "agg_frequent_customers")
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, made: list[str]) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder under the shared directory and read it back.
 
     Cuts the lineage: later jobs read the staged files instead of recomputing,
-    and a lost executor cannot force the upstream shuffles to run again.
+    and a lost executor cannot force the upstream shuffles to run again.  The
+    folder is appended to ``made`` so the run can remove it when done.
     """
     path = new_scratch_dir(df.sparkSession, label)
+    made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def staged_inputs(ex: Extracts) -> tuple[DataFrame, DataFrame]:
+def staged_inputs(ex: Extracts, made: list[str]) -> tuple[DataFrame, DataFrame]:
     """(lines, order totals): de-duplicated lines and their per-order totals, staged once.
 
     The fact and the rollups grouped by order attributes read the order-grain
     totals; the product and category rollups read the lines.
     """
-    lines = stage(loads.distinct_lines(ex), "lines")
-    totals = stage(order_item_totals(lines), "order_totals")
+    lines = stage(loads.distinct_lines(ex), "lines", made)
+    totals = stage(order_item_totals(lines), "order_totals", made)
     return lines, totals
 
 
+def _cleanup(spark: SparkSession, made: list[str]) -> None:
+    for path in made:
+        remove_folder(spark, path)
+
+
 def refresh_warehouse(spark: SparkSession, source_root: str,
                       warehouse_root: str | None = None) -> DataFrame:
     """Rebuild all twelve warehouse tables; one report row per table.
@@ -115,19 +122,22 @@ def refresh_warehouse(spark: SparkSession, source_root: str,
     result = publish_table(loads.dim_date_rows(ex), warehouse, schemas.DIM_DATE, check_key=True)
     report.append(("dim_date", result.row_count, result.published))
 
-    lines, totals = staged_inputs(ex)
-    result = publish_table(_rows_for(ex, "fact_sales", lines, totals), warehouse,
-                           schemas.FACT_SALES, check_key=True)
-    report.append(("fact_sales", result.row_count, result.published))
-    for table in ROLLUPS:
-        rows = loads.number_rollup(table, _rows_for(ex, table, lines, totals))
-        result = publish_table(rows, warehouse, schemas.WAREHOUSE[table],
-                               check_key=_natural_key(table))
-        if table == "agg_frequent_customers":
-            broken = check_foreign_key(result.rows, "customer_id", ex.customers).count()
-            log.warning("agg_frequent_customers: %d rows name no customer", broken)
-        report.append((table, result.row_count, result.published))
-
+    made: list[str] = []
+    try:
+        lines, totals = staged_inputs(ex, made)
+        result = publish_table(_rows_for(ex, "fact_sales", lines, totals), warehouse,
+                               schemas.FACT_SALES, check_key=True, sort_within=("date_id",))
+        report.append(("fact_sales", result.row_count, result.published))
+        for table in ROLLUPS:
+            rows = loads.number_rollup(table, _rows_for(ex, table, lines, totals))
+            result = publish_table(rows, warehouse, schemas.WAREHOUSE[table],
+                                   check_key=_natural_key(table), sort_within=("date_id",))
+            if table == "agg_frequent_customers":
+                broken = check_foreign_key(result.rows, "customer_id", ex.customers).count()
+                log.warning("agg_frequent_customers: %d rows name no customer", broken)
+            report.append((table, result.row_count, result.published))
+    finally:
+        _cleanup(spark, made)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -156,7 +166,16 @@ def refresh_days(spark: SparkSession, source_root: str, start: dt.date | None =
     warehouse = warehouse_dir(spark, warehouse_root)
     if start is None or end is None:
         start, end = last_month_of_orders(ex)
-    lines, totals = staged_inputs(ex)
+    made: list[str] = []
+    try:
+        report = _refresh_range(spark, ex, warehouse, start, end, load_missing,
+                                *staged_inputs(ex, made))
+    finally:
+        _cleanup(spark, made)
+    return spark.createDataFrame(report, "table string, row_count bigint")
+
+
+def _refresh_range(spark, ex, warehouse, start, end, load_missing, lines, totals):
     in_range = F.col("date_id").between(F.lit(start), F.lit(end))
     report: list[tuple[str, int]] = []
     for table in DATED_TABLES:
@@ -171,9 +190,9 @@ def refresh_days(spark: SparkSession, source_root: str, start: dt.date | None =
             next_id = F.coalesce(current.select(F.max("id")).scalar(), F.lit(0)) + 1
             fresh = loads.number_rollup(table, fresh, start=next_id)
         result = publish_table(kept.unionByName(fresh.select(*spec.column_names)), warehouse,
-                               spec, check_key=_natural_key(table))
+                               spec, check_key=_natural_key(table), sort_within=("date_id",))
         dated = result.rows.where(in_range).count()
         log.info("%s: %d rows dated %s..%s (published=%s)", table, dated, start, end,
                  result.published)
         report.append((table, dated))
-    return spark.createDataFrame(report, "table string, row_count bigint")
+    return report

@@ -64,6 +64,13 @@ def read_table(spark: SparkSession, warehouse: str, spec: TableSpec) -> DataFram
     return spark.read.schema(spec.schema).parquet(path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created (staging data), recursively."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def _mark_published(spark: SparkSession, version_path: str) -> None:
     fs, p = _fs(spark, version_path + "/" + MARKER)
     fs.create(p, True).close()
@@ -86,12 +93,15 @@ def publish_table(
     spec: TableSpec,
     check_key: bool = False,
     references: dict[str, tuple[str, DataFrame, str]] | None = None,
+    sort_within: tuple[str, ...] = (),
 ) -> PublishResult:
     """Write ``df`` as a new version of ``spec.name`` and publish it if it passes.
 
     ``check_key`` refuses the version when the spec's key is NULL or repeated.
     ``references`` maps a label to ``(column, parent, parent_key)``; broken
     references are counted and returned but never block publishing.
+    ``sort_within`` orders rows inside each written file (no shuffle), so the
+    Parquet min/max statistics let filters on those columns skip row groups.
     """
     from storehouse.operators.keys import check_foreign_key, check_primary_key
 
@@ -99,6 +109,8 @@ def publish_table(
     version = f"{warehouse}/{spec.name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     observation = Observation(f"rows_{uuid.uuid4().hex}")
     counted = conform_to(df, spec).observe(observation, F.count(F.lit(1)).alias("rows"))
+    if sort_within:
+        counted = counted.sortWithinPartitions(*sort_within)
     counted.write.mode("errorifexists").parquet(version)
     row_count = int(observation.get["rows"])
     rows = spark.read.schema(spec.schema).parquet(version)
