@@ -99,3 +99,28 @@ def profile(df: DataFrame, table: str) -> DataFrame:
 def normalized_email(c: str = "email") -> Column:
     """E-mail without outer white space (any Unicode space), lower-cased."""
     return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
+
+
+def conform_types(df: DataFrame, spec, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """Cast ``df`` to ``spec``'s declared types; return ``(rows, rejects)``.
+
+    A value is rejected when it is not NULL but does not survive the cast to its
+    declared type (overflow, bad text), or when text is longer than its declared
+    width.  ``rejects`` has one row per (key, failed column).  ``rows`` holds the
+    rows without any failure, cast to the declared types.
+    """
+    from pyspark.sql.types import StringType
+
+    casts, rules = [], []
+    for name, dtype in spec.columns:
+        cast = F.col(name).try_cast(dtype)
+        casts.append(cast.alias(name))
+        failed = F.col(name).isNotNull() & cast.isNull()
+        width = spec.widths.get(name)
+        if width is not None and isinstance(dtype, StringType):
+            failed = failed | (F.length(F.col(name).cast("string")) > width)
+        rules.append((name, failed))
+    tagged = tag_failures(df, rules)
+    rows = tagged.where(F.size(REASONS) == 0).select(*casts)
+    rejects = tagged.select(key, F.explode(REASONS).alias("failed_column"))
+    return rows, rejects

@@ -132,3 +132,17 @@ def publish_table(
         _mark_published(spark, version)
     log.info("%s: wrote %d rows to %s (published=%s)", spec.name, row_count, version, ok)
     return PublishResult(spec.name, version, row_count, ok, rows, key_violations, broken)
+
+
+def append_table(df: DataFrame, warehouse: str, spec: TableSpec,
+                 check_key: bool = False) -> PublishResult:
+    """Publish the current rows plus ``df`` as the table's next version.
+
+    Columns are matched by name, so ``df`` may list them in any order (missing
+    ones are an error).  Like every publish, the append becomes visible all at
+    once or not at all.
+    """
+    current = read_table(df.sparkSession, warehouse, spec)
+    added = df.select(*spec.column_names)
+    return publish_table(current.unionByName(conform_to(added, spec)), warehouse, spec,
+                         check_key=check_key)
