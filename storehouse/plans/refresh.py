@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,42 +103,59 @@ def _cleanup(spark: SparkSession, made: list[str]) -> None:
         remove_folder(spark, path)
 
 
+def _in_parallel(tasks: list) -> list:
+    """Run independent Spark actions from driver threads; results in task order.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    independent tables share the executors instead of waiting in line.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 def refresh_warehouse(spark: SparkSession, source_root: str,
                       warehouse_root: str | None = None) -> DataFrame:
     """Rebuild all twelve warehouse tables; one report row per table.
 
-    ``published`` is false when a table's key check refused it (its previous
-    version stays current): the daily product rollup is refused whenever a line
-    has no dated order or no product.  Broken customer references in the
-    frequent-customers rollup are logged but do not block it.
+    Phases run in dependency order -- dimensions and calendar, then the fact,
+    then the rollups -- and the tables within a phase are published
+    concurrently.  ``published`` is false when a table's key check refused it
+    (its previous version stays current): the daily product rollup is refused
+    whenever a line has no dated order or no product.  Broken customer
+    references in the frequent-customers rollup are logged but do not block it.
     """
     ex = Extracts(spark, source_root)
     warehouse = warehouse_dir(spark, warehouse_root)
-    report: list[tuple[str, int, bool]] = []
+    made: list[str] = []
 
-    for table, source in DIMENSIONS:
-        result = publish_table(_dimension_rows(ex, table, source), warehouse,
-                               schemas.WAREHOUSE[table], check_key=True)
-        report.append((table, result.row_count, result.published))
-    result = publish_table(loads.dim_date_rows(ex), warehouse, schemas.DIM_DATE, check_key=True)
-    report.append(("dim_date", result.row_count, result.published))
+    def dimension(table, source):
+        return lambda: publish_table(_dimension_rows(ex, table, source), warehouse,
+                                     schemas.WAREHOUSE[table], check_key=True)
 
-    made: list[str] = []
-    try:
-        lines, totals = staged_inputs(ex, made)
-        result = publish_table(_rows_for(ex, "fact_sales", lines, totals), warehouse,
-                               schemas.FACT_SALES, check_key=True, sort_within=("date_id",))
-        report.append(("fact_sales", result.row_count, result.published))
-        for table in ROLLUPS:
+    def rollup(table, lines, totals):
+        def run():
             rows = loads.number_rollup(table, _rows_for(ex, table, lines, totals))
             result = publish_table(rows, warehouse, schemas.WAREHOUSE[table],
                                    check_key=_natural_key(table), sort_within=("date_id",))
             if table == "agg_frequent_customers":
                 broken = check_foreign_key(result.rows, "customer_id", ex.customers).count()
                 log.warning("agg_frequent_customers: %d rows name no customer", broken)
-            report.append((table, result.row_count, result.published))
+            return result
+        return run
+
+    try:
+        first = [dimension(t, s) for t, s in DIMENSIONS]
+        first.append(lambda: publish_table(loads.dim_date_rows(ex), warehouse, schemas.DIM_DATE,
+                                           check_key=True))
+        first.append(lambda: staged_inputs(ex, made))
+        *dims, (lines, totals) = _in_parallel(first)
+        fact = publish_table(_rows_for(ex, "fact_sales", lines, totals), warehouse,
+                             schemas.FACT_SALES, check_key=True, sort_within=("date_id",))
+        rolled = _in_parallel([rollup(t, lines, totals) for t in ROLLUPS])
     finally:
         _cleanup(spark, made)
+    report = [(r.table, r.row_count, r.published) for r in [*dims, fact, *rolled]]
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -176,9 +194,10 @@ def refresh_days(spark: SparkSession, source_root: str, start: dt.date | None =
 
 
 def _refresh_range(spark, ex, warehouse, start, end, load_missing, lines, totals):
+    """Refresh the six dated tables concurrently; they do not depend on each other."""
     in_range = F.col("date_id").between(F.lit(start), F.lit(end))
-    report: list[tuple[str, int]] = []
-    for table in DATED_TABLES:
+
+    def refresh_table(table: str):
         spec = schemas.WAREHOUSE[table]
         if load_missing and current_version(spark, warehouse, table) is None:
             publish_table(loads.number_rollup(table, _rows_for(ex, table, lines, totals)),
@@ -194,5 +213,6 @@ def _refresh_range(spark, ex, warehouse, start, end, load_missing, lines, totals
         dated = result.rows.where(in_range).count()
         log.info("%s: %d rows dated %s..%s (published=%s)", table, dated, start, end,
                  result.published)
-        report.append((table, dated))
-    return report
+        return table, dated
+
+    return _in_parallel([lambda t=t: refresh_table(t) for t in DATED_TABLES])
