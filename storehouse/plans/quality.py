@@ -22,6 +22,7 @@ from storehouse.plans import loads
 from storehouse.schemas import TableSpec, _spec
 from storehouse.session import warehouse_dir
 from storehouse.sinks.publish import publish_table
+from storehouse.sinks.staging import Staging
 from storehouse.sources.extracts import Extracts
 
 log = logging.getLogger("storehouse")
@@ -213,16 +214,18 @@ def _validate_with_repeats(spark, tagged, seen: Observation | None, warehouse_ro
                            spec: TableSpec) -> DataFrame:
     """Publish accepted rows and the quarantine; log accepted, quarantined, repeated counts.
 
-    The tagged rows are checkpointed once, so both outputs and the counts come
-    from the same evaluation of the joins.
+    The tagged rows are staged once as Parquet, so both outputs and the counts
+    come from the same evaluation of the joins; the staging folder is removed
+    afterwards.
     """
     warehouse = warehouse_dir(spark, warehouse_root)
-    staged = tagged.checkpoint(eager=True)
-    accepted = publish_table(quality.accepted(staged).select(*spec.column_names), warehouse,
-                             _spec(f"accepted_{table}", spec.columns, spec.key))
-    failing = publish_table(quality.failures(staged), warehouse,
-                            _quarantine_spec(f"quarantine_{table}", REASON_SPEC))
-    distinct_rows = staged.count()
+    with Staging(spark) as staging:
+        staged = staging.stage(tagged, f"validate_{table}")
+        accepted = publish_table(quality.accepted(staged).select(*spec.column_names), warehouse,
+                                 _spec(f"accepted_{table}", spec.columns, spec.key))
+        failing = publish_table(quality.failures(staged), warehouse,
+                                _quarantine_spec(f"quarantine_{table}", REASON_SPEC))
+        distinct_rows = staged.count()
     repeated = int(seen.get["rows"]) - distinct_rows if seen is not None else 0
     log.info("%s validation: accepted=%d quarantined=%d repeated=%d", table,
              accepted.row_count, distinct_rows - accepted.row_count, repeated)

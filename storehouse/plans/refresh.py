@@ -30,8 +30,9 @@ from storehouse import schemas
 from storehouse.operators.keys import check_foreign_key
 from storehouse.plans import loads
 from storehouse.operators.facts import order_item_totals
-from storehouse.session import new_scratch_dir, warehouse_dir
-from storehouse.sinks.publish import current_version, publish_table, read_table, remove_folder
+from storehouse.session import warehouse_dir
+from storehouse.sinks.publish import current_version, publish_table, read_table
+from storehouse.sinks.staging import Staging
 from storehouse.sources.extracts import Extracts
 
 log = logging.getLogger("storehouse")
@@ -74,35 +75,17 @@ def _natural_key(table: str) -> bool:
                          "agg_sales_country_channel", "agg_frequent_customers")
 
 
-def stage(df: DataFrame, label: str, made: list[str]) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh folder under the shared directory and read it back.
-
-    Cuts the lineage: later jobs read the staged files instead of recomputing,
-    and a lost executor cannot force the upstream shuffles to run again.  The
-    folder is appended to ``made`` so the run can remove it when done.
-    """
-    path = new_scratch_dir(df.sparkSession, label)
-    made.append(path)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def staged_inputs(ex: Extracts, made: list[str]) -> tuple[DataFrame, DataFrame]:
+def staged_inputs(ex: Extracts, staging: Staging) -> tuple[DataFrame, DataFrame]:
     """(lines, order totals): de-duplicated lines and their per-order totals, staged once.
 
     The fact and the rollups grouped by order attributes read the order-grain
     totals; the product and category rollups read the lines.
     """
-    lines = stage(loads.distinct_lines(ex), "lines", made)
-    totals = stage(order_item_totals(lines), "order_totals", made)
+    lines = staging.stage(loads.distinct_lines(ex), "lines")
+    totals = staging.stage(order_item_totals(lines), "order_totals")
     return lines, totals
 
 
-def _cleanup(spark: SparkSession, made: list[str]) -> None:
-    for path in made:
-        remove_folder(spark, path)
-
-
 def _in_parallel(tasks: list) -> list:
     """Run independent Spark actions from driver threads; results in task order.
 
@@ -127,7 +110,6 @@ def refresh_warehouse(spark: SparkSession, source_root: str,
     """
     ex = Extracts(spark, source_root)
     warehouse = warehouse_dir(spark, warehouse_root)
-    made: list[str] = []
 
     def dimension(table, source):
         return lambda: publish_table(_dimension_rows(ex, table, source), warehouse,
@@ -144,17 +126,15 @@ def refresh_warehouse(spark: SparkSession, source_root: str,
             return result
         return run
 
-    try:
+    with Staging(spark) as staging:
         first = [dimension(t, s) for t, s in DIMENSIONS]
         first.append(lambda: publish_table(loads.dim_date_rows(ex), warehouse, schemas.DIM_DATE,
                                            check_key=True))
-        first.append(lambda: staged_inputs(ex, made))
+        first.append(lambda: staged_inputs(ex, staging))
         *dims, (lines, totals) = _in_parallel(first)
         fact = publish_table(_rows_for(ex, "fact_sales", lines, totals), warehouse,
                              schemas.FACT_SALES, check_key=True, sort_within=("date_id",))
         rolled = _in_parallel([rollup(t, lines, totals) for t in ROLLUPS])
-    finally:
-        _cleanup(spark, made)
     report = [(r.table, r.row_count, r.published) for r in [*dims, fact, *rolled]]
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
@@ -184,12 +164,9 @@ def refresh_days(spark: SparkSession, source_root: str, start: dt.date | None =
     warehouse = warehouse_dir(spark, warehouse_root)
     if start is None or end is None:
         start, end = last_month_of_orders(ex)
-    made: list[str] = []
-    try:
+    with Staging(spark) as staging:
         report = _refresh_range(spark, ex, warehouse, start, end, load_missing,
-                                *staged_inputs(ex, made))
-    finally:
-        _cleanup(spark, made)
+                                *staged_inputs(ex, staging))
     return spark.createDataFrame(report, "table string, row_count bigint")
 
 
