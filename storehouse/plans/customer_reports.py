@@ -161,9 +161,10 @@ def customer_segments(spark: SparkSession, source_root: str,
         F.percentile_approx("recency_days", probabilities).alias("r"),
         F.percentile_approx("frequency", probabilities).alias("f"),
         F.percentile_approx("monetary", probabilities).alias("m"))
-    r_cut = cutoffs.select("r").scalar()
-    f_cut = cutoffs.select("f").scalar()
-    m_cut = cutoffs.select("m").scalar()
+    # One scalar subquery carries all three cutoff arrays, so the RFM pipeline
+    # behind them runs once.
+    cut = cutoffs.select(F.struct("r", "f", "m")).scalar()
+    r_cut, f_cut, m_cut = cut.getField("r"), cut.getField("f"), cut.getField("m")
     scored = rfm.select(
         "customer_id", "recency_days", "frequency", "monetary",
         _quintile_score(F.col("recency_days"), r_cut, higher_is_better=False).alias("r_score"),
