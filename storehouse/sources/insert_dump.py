@@ -51,16 +51,17 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return joined.select("file", (F.col("__before") + position + 1).alias("line_number"), "line")
 
 
-def _decode(token: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, ok) for one token against a declared type."""
+def _decode(tok: str, dtype: T.DataType) -> tuple[Column, Column]:
+    """(value, ok) for the token in column ``tok`` against a declared type."""
+    token = F.col(tok)
     is_null = token.isNull() | (F.upper(token) == "NULL")
     is_text = token.startswith("'")
-    text = F.regexp_replace(F.expr("substring(__tok, 2, length(__tok) - 2)"), "''", "'")
+    text = F.regexp_replace(F.substring(token, F.lit(2), F.length(token) - 2), "''", "'")
     if isinstance(dtype, T.StringType):
         value = F.when(is_null, F.lit(None).cast(dtype)).when(is_text, text)
         ok = is_null | is_text
     else:
-        number = F.expr(f"try_cast(__tok AS {dtype.simpleString()})")
+        number = token.try_cast(dtype)
         value = F.when(is_null, F.lit(None).cast(dtype)).when(~is_text, number)
         ok = is_null | (~is_text & number.isNotNull())
     return value, ok
@@ -75,6 +76,20 @@ def parse_insert_dump(spark: SparkSession, path: str, spec: TableSpec,
     not a well-formed INSERT into ``table_name`` (default: the spec's name) with
     one value of the right type per listed, known column.
     """
+    return split_parsed(parse_dump_lines(spark, path, spec, table_name), spec)
+
+
+def split_parsed(parsed: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """``(rows, rejects)`` of the output of ``parse_dump_lines``."""
+    rows = parsed.where(F.col("reason").isNull()).select(*spec.column_names, "line_number")
+    rejects = parsed.where(F.col("reason").isNotNull()).select(
+        "file", "line_number", "line", "reason")
+    return rows, rejects
+
+
+def parse_dump_lines(spark: SparkSession, path: str, spec: TableSpec,
+                     table_name: str | None = None) -> DataFrame:
+    """Every non-blank dump line with its typed values and ``reason`` (NULL if it parsed)."""
     target = (table_name or spec.name).lower()
     lines = numbered_lines(spark, path).where(F.trim("line") != "")
     parts = lines.select(
@@ -101,21 +116,26 @@ def parse_insert_dump(spark: SparkSession, path: str, spec: TableSpec,
               F.concat(F.lit("unknown column "), F.try_element_at(unknown, F.lit(1))))
         .when(F.size(F.array_distinct("__names")) != F.size("__names"),
               F.lit("repeated column")))
-    valued = parsed.withColumn("__reason", structural).withColumn(
-        "__map", F.when(F.col("__reason").isNull(),
-                        F.map_from_arrays("__names", "__tokens")))
-    # Each column's token is bound to ``__tok`` in turn, decoded to its type,
-    # and whether it decoded is kept beside it.
-    out = valued
-    for i, (name, dtype) in enumerate(spec.columns):
-        out = out.withColumn("__tok", F.try_element_at("__map", F.lit(name.lower())))
-        value, ok = _decode(F.col("__tok"), dtype)
-        out = out.withColumn(name, value).withColumn(f"__ok{i}", ok)
+    checked = parsed.select("file", "line_number", "line", "__names", "__tokens",
+                            structural.alias("__reason"))
+    valued = checked.select(
+        "file", "line_number", "line", "__reason",
+        F.when(F.col("__reason").isNull(), F.map_from_arrays("__names", "__tokens"))
+        .alias("__map"))
+    # Flat projections, each reading the previous one's columns: tokens, then
+    # typed values with their checks, then the first failing column.  Every
+    # regular expression above is evaluated once per line.
+    toks = valued.select(
+        "file", "line_number", "line", "__reason",
+        *[F.try_element_at("__map", F.lit(name.lower())).alias(f"__tok{i}")
+          for i, (name, _) in enumerate(spec.columns)])
+    decoded = [(_decode(f"__tok{i}", dtype), name) for i, (name, dtype) in enumerate(spec.columns)]
+    typed = toks.select(
+        "file", "line_number", "line", "__reason",
+        *[value.alias(name) for (value, _), name in decoded],
+        *[ok.alias(f"__ok{i}") for i, ((_, ok), _) in enumerate(decoded)])
     bad_value = F.coalesce(*[
         F.when(~F.col(f"__ok{i}"), F.lit(f"bad value for column {name}"))
         for i, (name, _) in enumerate(spec.columns)])
-    out = out.withColumn("__reason", F.coalesce(F.col("__reason"), bad_value)).drop("__tok")
-    rows = out.where(F.col("__reason").isNull()).select(*spec.column_names, "line_number")
-    rejects = out.where(F.col("__reason").isNotNull()).select(
-        "file", "line_number", "line", F.col("__reason").alias("reason"))
-    return rows, rejects
+    return typed.select("file", "line_number", "line", *spec.column_names,
+                        F.coalesce(F.col("__reason"), bad_value).alias("reason"))
