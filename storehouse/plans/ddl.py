@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storehouse import schemas
+from storehouse.plans.concurrent import run_concurrently
 from storehouse.schemas import _spec
 from storehouse.session import warehouse_dir
 from storehouse.sinks.publish import current_version, publish_table, read_table
@@ -31,13 +32,13 @@ def create_warehouse_schema(spark: SparkSession, source_root: str,
     tables) and the table's current row count.
     """
     warehouse = warehouse_dir(spark, warehouse_root)
-    catalog, counts, found = [], [], []
+    catalog, counts, found, missing = [], [], [], []
     for layer, specs in (("source", schemas.SOURCES), ("warehouse", schemas.WAREHOUSE)):
         for spec in specs.values():
             name = f"source_{spec.name}" if layer == "source" else spec.name
             target = _spec(name, spec.columns, spec.key, spec.widths)
             if current_version(spark, warehouse, name) is None:
-                publish_table(spark.createDataFrame([], target.schema), warehouse, target)
+                missing.append(target)
             catalog += [(layer, spec.name) + row[2:] for row in _catalog_rows(layer, target)]
             counts.append(read_table(spark, warehouse, target).select(
                 F.lit(layer).alias("layer"), F.lit(spec.name).alias("table"))
@@ -46,6 +47,9 @@ def create_warehouse_schema(spark: SparkSession, source_root: str,
                 extract = spark.read.parquet(table_path(source_root, spec.name))
                 found += [(spec.name, f.name, f.dataType.simpleString())
                           for f in extract.schema.fields]
+    run_concurrently([
+        lambda t=t: publish_table(spark.createDataFrame([], t.schema), warehouse, t)
+        for t in missing])
     declared = spark.createDataFrame(catalog, CATALOG_SCHEMA)
     actual = spark.createDataFrame(found, "table string, column string, extract_type string")
     rows = counts[0]

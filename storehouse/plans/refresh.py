@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 from storehouse import schemas
 from storehouse.operators.keys import check_foreign_key
 from storehouse.plans import loads
+from storehouse.plans.concurrent import run_concurrently
 from storehouse.operators.facts import order_item_totals
 from storehouse.session import warehouse_dir
 from storehouse.sinks.publish import current_version, publish_table, read_table
@@ -86,17 +86,6 @@ def staged_inputs(ex: Extracts, staging: Staging) -> tuple[DataFrame, DataFrame]
     return lines, totals
 
 
-def _in_parallel(tasks: list) -> list:
-    """Run independent Spark actions from driver threads; results in task order.
-
-    Spark schedules jobs submitted from several threads side by side, so small
-    independent tables share the executors instead of waiting in line.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
-        futures = [pool.submit(task) for task in tasks]
-        return [f.result() for f in futures]
-
-
 def refresh_warehouse(spark: SparkSession, source_root: str,
                       warehouse_root: str | None = None) -> DataFrame:
     """Rebuild all twelve warehouse tables; one report row per table.
@@ -131,10 +120,10 @@ def refresh_warehouse(spark: SparkSession, source_root: str,
         first.append(lambda: publish_table(loads.dim_date_rows(ex), warehouse, schemas.DIM_DATE,
                                            check_key=True))
         first.append(lambda: staged_inputs(ex, staging))
-        *dims, (lines, totals) = _in_parallel(first)
+        *dims, (lines, totals) = run_concurrently(first)
         fact = publish_table(_rows_for(ex, "fact_sales", lines, totals), warehouse,
                              schemas.FACT_SALES, check_key=True, sort_within=("date_id",))
-        rolled = _in_parallel([rollup(t, lines, totals) for t in ROLLUPS])
+        rolled = run_concurrently([rollup(t, lines, totals) for t in ROLLUPS])
     report = [(r.table, r.row_count, r.published) for r in [*dims, fact, *rolled]]
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
@@ -192,4 +181,4 @@ def _refresh_range(spark, ex, warehouse, start, end, load_missing, lines, totals
                  result.published)
         return table, dated
 
-    return _in_parallel([lambda t=t: refresh_table(t) for t in DATED_TABLES])
+    return run_concurrently([lambda t=t: refresh_table(t) for t in DATED_TABLES])
