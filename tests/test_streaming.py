@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 
 import pyarrow as pa
@@ -61,8 +62,8 @@ def test_stream_in_parts_equals_batch(spark, oracle, odd, stream_root, tmp_path,
 def test_watermark_drops_lines_too_late_for_their_date(spark, odd, stream_root, tmp_path):
     orders = pq.read_table(f"{odd}/customer_orders.parquet")
     lines = pq.read_table(f"{odd}/order_items.parquet")
-    late_orders = orders.filter(pc.less(orders["order_date"], pa.scalar(
-        __import__("datetime").date(2023, 1, 1))))["id"]
+    late_orders = orders.filter(pc.less(orders["order_date"],
+                                        pa.scalar(dt.date(2023, 1, 1))))["id"]
     is_old = pc.fill_null(pc.is_in(lines["order_id"], late_orders), False)
     folder = stream_root / "order_items.parquet"
     folder.mkdir()
@@ -78,3 +79,28 @@ def test_watermark_drops_lines_too_late_for_their_date(spark, odd, stream_root,
     assert sorted(spark_rows(result)[1], key=repr) == before
     dates = [r["date_id"] for r in result.select("date_id").collect()]
     assert dates and min(dates).year >= 2023
+
+
+def test_fact_keeps_lines_until_their_order_appears(spark, odd, stream_root, tmp_path):
+    orders = pq.read_table(f"{odd}/customer_orders.parquet")
+    lines = pq.read_table(f"{odd}/order_items.parquet")
+    late_id = lines.filter(pc.is_valid(lines["order_id"]))["order_id"][0].as_py()
+    without = orders.filter(pc.not_equal(orders["id"], pa.scalar(late_id, pa.int64())))
+    pq.write_table(without, stream_root / "customer_orders.parquet")
+    folder = stream_root / "order_items.parquet"
+    folder.mkdir()
+    feed(folder, lines, 0)
+    state = str(tmp_path / "state")
+    first = {r["id"] for r in jobs.streaming_fact_sales(spark, str(stream_root),
+                                                        state_root=state).collect()}
+    assert late_id not in first
+    # The order header arrives after its lines; no new line files arrive.
+    pq.write_table(orders, stream_root / "customer_orders.parquet")
+    second = {r["id"]: r for r in jobs.streaming_fact_sales(spark, str(stream_root),
+                                                            state_root=state).collect()}
+    mine = lines.filter(pc.equal(lines["order_id"], pa.scalar(late_id, pa.int64())))
+    unique = {}
+    for row in mine.to_pylist():
+        unique[row["id"]] = row
+    expected_quantity = sum(r["quantity"] for r in unique.values() if r["quantity"] is not None)
+    assert second[late_id]["quantity"] == expected_quantity
