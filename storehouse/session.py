@@ -74,16 +74,18 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint directory.  A cluster session without one is a configuration
     error: a machine-local folder would not survive the loss of an executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         if not _is_local(spark):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder every executor can reach"
             )
         path = tempfile.mkdtemp(prefix="storehouse-")
-        spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        # The setting is read when the context starts; one given later (or the
+        # local fallback) still has to be registered for ``checkpoint()``.
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
