@@ -12,10 +12,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storehouse import schemas
-from storehouse.operators import dimensions, facts, rollups
+from storehouse.operators import dimensions, facts, rollups, sales
 from storehouse.operators.lines import distinct_by_id
 from storehouse.session import warehouse_dir
 from storehouse.sinks.publish import PublishResult, publish_table
@@ -140,8 +139,7 @@ def build_dim_date(spark: SparkSession, source_root: str,
 def order_item_totals(spark: SparkSession, source_root: str) -> DataFrame:
     """Summed quantity and line price per order id over the lines, in order id order."""
     ex = Extracts(spark, source_root)
-    totals = facts.order_item_totals(distinct_lines(ex))
-    return totals.orderBy(F.col("order_id").asc_nulls_last())
+    return sales.sort_by_order(facts.order_item_totals(distinct_lines(ex)))
 
 
 def publish_fact_sales(spark: SparkSession, source_root: str,

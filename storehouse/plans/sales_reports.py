@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from storehouse.functions.calendar import iso_weekday, month_start
 from storehouse.functions.measures import line_revenue
+from storehouse.operators import sales
 from storehouse.operators.facts import order_line_summary
 from storehouse.operators.lines import items_with_order
 from storehouse.plans.loads import distinct_lines
-from storehouse.schemas import MONEY_SUM, REVENUE_SUM
+from storehouse.schemas import REVENUE_SUM
 from storehouse.sources.extracts import Extracts
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -42,32 +43,19 @@ def _revenue_total_or_zero(name: str = "revenue") -> F.Column:
 def daily_revenue(spark: SparkSession, source_root: str) -> DataFrame:
     """Per order date (NULL for unmatched lines): quantity, summed prices and revenue."""
     ex = Extracts(spark, source_root)
-    joined = _order_summary_with(ex, "order_date")
-    return joined.groupBy(F.col("order_date").alias("date_id")).agg(
-        F.sum("quantity").alias("total_quantity"),
-        F.sum("total").cast(MONEY_SUM).alias("total_sales"),
-        _revenue_total())
+    return sales.daily_revenue(distinct_lines(ex), ex.orders)
 
 
 def customer_order_frequency(spark: SparkSession, source_root: str) -> DataFrame:
     """Per day and customer: distinct orders with lines and their revenue; no minimum."""
     ex = Extracts(spark, source_root)
-    joined = _order_summary_with(ex, "order_date", "customer_id",
-                                 F.col("id").alias("__matched"))
-    return joined.groupBy(F.col("order_date").alias("date_id"), "customer_id").agg(
-        F.count("__matched").alias("total_orders"), _revenue_total())
+    return sales.customer_order_frequency(distinct_lines(ex), ex.orders)
 
 
 def sales_by_country_and_channel(spark: SparkSession, source_root: str) -> DataFrame:
     """Per day, customer country and channel: quantity and revenue."""
     ex = Extracts(spark, source_root)
-    summary = order_line_summary(distinct_lines(ex))
-    people = ex.customers.select(F.col("id").alias("customer_id"), "country")
-    header = ex.orders.select(F.col("id").alias("order_id"), "order_date", "sales_channel",
-                              "customer_id").join(people, "customer_id", "left")
-    joined = summary.join(header, "order_id", "left")
-    return joined.groupBy(F.col("order_date").alias("date_id"), "country", "sales_channel").agg(
-        F.sum("quantity").alias("total_quantity"), _revenue_total())
+    return sales.sales_by_country_and_channel(distinct_lines(ex), ex.orders, ex.customers)
 
 
 def monthly_sales_by_supplier(spark: SparkSession, source_root: str) -> DataFrame:

@@ -149,3 +149,18 @@ def test_monthly_sales_by_store(spark, root):
         (d(2024, 2, 1), 1, 1, D("5.50")), (d(2024, 2, 1), None, 5, D("50.00")),
         (d(2024, 3, 1), 2, 4, D("9.00")), (d(2024, 3, 1), None, None, None),
         (None, None, 3, D("7.00"))]
+
+
+def test_revenue_operators_take_grouping_and_minimum(spark, root):
+    from storehouse.operators import sales
+
+    ex = Extracts(spark, root)
+    lines = distinct_by_id(ex.items)
+    by_channel = rows(sales.daily_revenue(lines, ex.orders, by=("sales_channel",))
+                      .select("date_id", "sales_channel", "revenue"))
+    assert by_channel == [
+        (d(2024, 2, 28), "online", D("50.00")), (d(2024, 2, 28), "physical_store", D("5.50")),
+        (d(2024, 3, 1), "online", None), (d(2024, 3, 1), "physical_store", D("9.00")),
+        (None, None, D("7.00"))]
+    frequent = rows(sales.customer_order_frequency(lines, ex.orders, min_orders=2))
+    assert frequent == [(d(2024, 2, 28), 1, 2, D("55.50"))]
