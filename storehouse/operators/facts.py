@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storehouse.functions.calendar import date_key
 from storehouse.functions.measures import line_revenue
+from storehouse.operators.lines import left_join_spreading_nulls
 
 
 def order_item_totals(items: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def fact_sales_lines(items: DataFrame, orders: DataFrame,
         header = header.join(order_stores.select("order_id", "store_id"), "order_id", "left")
     else:
         header = header.withColumn("store_id", F.lit(None).cast("bigint"))
-    joined = items.join(header, "order_id", "left")
+    joined = left_join_spreading_nulls(items, header, "order_id")
     return joined.select(
         "id",
         date_key("order_date").alias("date_id"),

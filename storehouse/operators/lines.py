@@ -9,8 +9,10 @@ Every join here is a left outer equi-join to a side that is unique on the key,
 so it neither drops nor multiplies lines; NULL keys never match.  Lines and
 orders are both large, so these are sort-merge joins on ``order_id``; a hot
 order (or the NULL-key group of unmatched lines) is split by AQE's skew-join
-handling.  The product catalogue is bounded and is broadcast by Spark's
-size-checked planner when it fits ``spark.sql.autoBroadcastJoinThreshold``.
+handling, and rows with a NULL key (lines without an order, guest orders) are
+spread over many partitions up front (``left_join_spreading_nulls``).  The
+product catalogue is bounded and is broadcast by Spark's size-checked planner
+when it fits ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -18,6 +20,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows whose join key is NULL are spread over this many join partitions.
+NULL_KEY_SPREAD = 1024
+
+
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left")``, with left rows of NULL ``key`` spread out.
+
+    A NULL key never matches, but a plain join still hashes every such row to
+    one partition.  Here those rows join on a hash of their own columns
+    instead, spread over ``NULL_KEY_SPREAD`` values, and the extra condition
+    ``key IS NOT NULL`` keeps them unmatched.  The result is the plain left
+    join's; only the partitioning differs.
+    """
+    spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_SPREAD))
+    salted = left.withColumn("__left_key", F.coalesce(F.col(key), spread))
+    keyed = right.withColumnRenamed(key, "__right_key")
+    joined = salted.join(
+        keyed, (F.col("__left_key") == F.col("__right_key")) & F.col(key).isNotNull(), "left")
+    return joined.drop("__left_key", "__right_key")
+
 
 def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
     """One row per ``key``; rows sharing a key are copies, so any one survives."""
@@ -31,7 +53,7 @@ def order_index(orders: DataFrame, *extra: str) -> DataFrame:
 
 def items_with_order(items: DataFrame, orders: DataFrame, *extra: str) -> DataFrame:
     """Each line with its order's date (and ``extra`` order columns); NULL if unmatched."""
-    return items.join(order_index(orders, *extra), "order_id", "left")
+    return left_join_spreading_nulls(items, order_index(orders, *extra), "order_id")
 
 
 def items_with_category(items: DataFrame, orders: DataFrame, products: DataFrame,
@@ -44,11 +66,11 @@ def items_with_category(items: DataFrame, orders: DataFrame, products: DataFrame
 def orders_with_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order with its customer's country (customers joined to orders, not to lines)."""
     people = customers.select(F.col("id").alias("customer_id"), "country")
-    return orders.join(people, "customer_id", "left")
+    return left_join_spreading_nulls(orders, people, "customer_id")
 
 
 def items_with_country(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each line with its order's date, channel and customer, and that customer's country."""
     enriched = order_index(orders_with_country(orders, customers),
                            "sales_channel", "customer_id", "country")
-    return items.join(enriched, "order_id", "left")
+    return left_join_spreading_nulls(items, enriched, "order_id")
