@@ -24,16 +24,17 @@ from pyspark.sql import functions as F
 NULL_KEY_SPREAD = 1024
 
 
-def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str,
+                              spread_by: str = "id") -> DataFrame:
     """``left.join(right, key, "left")``, with left rows of NULL ``key`` spread out.
 
     A NULL key never matches, but a plain join still hashes every such row to
-    one partition.  Here those rows join on a hash of their own columns
-    instead, spread over ``NULL_KEY_SPREAD`` values, and the extra condition
-    ``key IS NOT NULL`` keeps them unmatched.  The result is the plain left
-    join's; only the partitioning differs.
+    one partition.  Here those rows join on a hash of their ``spread_by``
+    column (a row id) instead, spread over ``NULL_KEY_SPREAD`` values, and the
+    extra condition ``key IS NOT NULL`` keeps them unmatched.  The result is
+    the plain left join's; only the partitioning differs.
     """
-    spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_SPREAD))
+    spread = -1 - F.pmod(F.xxhash64(F.col(spread_by)), F.lit(NULL_KEY_SPREAD))
     salted = left.withColumn("__left_key", F.coalesce(F.col(key), spread))
     keyed = right.withColumnRenamed(key, "__right_key")
     joined = salted.join(
