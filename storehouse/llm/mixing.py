@@ -88,8 +88,11 @@ def copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
     for fill in range(FILLS + 1):
         most_words = F.col("missing") / 2 if fill else F.lit(float("inf"))
         plan = _cut(narrow, plan.withColumn("most_words", most_words)).checkpoint()
-    return _of_source(sized, plan).select("row.*", F.struct(
-        "size", "source_size", "target", (F.col("whole") + _sampled().cast("long")).alias("copies")).alias("mix"))
+    taken = F.col("whole") + _sampled().cast("long")
+    # A step of its own: next to ``row.*`` the names could mean the documents' columns.
+    found = _of_source(sized, plan).withColumn("copies", taken).select(
+        "row", F.struct("size", "source_size", "target", "copies").alias("mix"))
+    return found.select("row.*", "mix")
 
 
 CUTS = "array<struct<below:double,most_words:double>>"

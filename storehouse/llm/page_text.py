@@ -202,7 +202,7 @@ def main_text(tree: Node) -> str:
     region = _region(tree, sizes)
     found: list[str] = []
     _gather(region, sizes, found)
-    return " ".join(" ".join(found).split())
+    return " ".join("".join(found).split())
 
 
 def _is_content(node: Node, in_article: bool) -> bool:

@@ -28,7 +28,7 @@ def html_lines(html: Column) -> Column:
     text = F.regexp_replace(text, r"<[^>]*>", "\n")
     for name, char in _ENTITIES:
         text = F.replace(text, F.lit(name), F.lit(char))
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def without_boilerplate(pages: DataFrame, site: Column, lines: Column, ratio: float = BOILERPLATE_RATIO,

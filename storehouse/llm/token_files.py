@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,13 +30,16 @@ from pyspark.sql import functions as F
 
 from storehouse.llm import words
 from storehouse.session import new_scratch_dir
+from storehouse.sinks.staging import Staging
 
 END_ID = 1
 LONGEST_CODE = 16
 BLOCK_IDS = 1 << 18
 CHECKPOINT_IDS = 256
-#: Words whose ids a Python worker remembers, some 200 MB.
-REMEMBERED_WORDS = 1 << 20
+#: Words whose ids a Python worker remembers at most, some 250 MB.
+REMEMBERED_WORDS = 1_400_000
+#: Text that is encoded together; a word occurring in it again costs next to nothing.
+TEXT_BYTES = 1 << 21
 
 _known: dict[tuple[str, int], WordIds] = {}
 
@@ -52,7 +56,8 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[int, bytes] = {}
+        self.recent: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
 
     @staticmethod
     def of(path: str) -> WordIds:
@@ -63,7 +68,7 @@ class WordIds:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         """Row number and ids, with the end id, of each text in a binary column."""
-        for piece in words.pieces(column, letters=words.EXACT):
+        for piece in words.pieces(column, letters=words.EXACT, piece_bytes=TEXT_BYTES):
             hashes, first, back = np.unique(piece.hashes, return_index=True, return_inverse=True)
             ids = self._of_words(piece, hashes.tolist(), first)
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
@@ -78,17 +83,29 @@ class WordIds:
                 yield piece.first + i, np.append(tokens[edges[i]:edges[i + 1]], np.uint32(END_ID))
 
     def _of_words(self, piece: words.Piece, hashes: list[int], first: np.ndarray) -> list[bytes]:
-        known = self.ids
-        missing = [i for i, h in enumerate(hashes) if h not in known]
+        """Ids of distinct words.  When half the memory is full, words not met since go."""
+        if len(self.recent) > REMEMBERED_WORDS // 2:
+            self.recent, self.older = {}, self.recent
+        recent, older = self.recent, self.older
+        found = list(map(recent.get, hashes))
+        missing = []
+        for i, ids in enumerate(found):
+            if ids is None:
+                ids = older.get(hashes[i])
+                if ids is None:
+                    missing.append(i)
+                else:
+                    found[i] = recent[hashes[i]] = ids
         if missing:
-            texts = [piece.text[a:a + n].tobytes().decode("utf-8", "replace") for a, n in
-                     zip(piece.starts[first[missing]].tolist(), piece.lengths[first[missing]].tolist())]
-            encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            if len(known) + len(missing) > REMEMBERED_WORDS:
-                known = self.ids = {h: known[h] for h in hashes if h in known}
+            starts = piece.starts[first[missing]]
+            text = piece.text.tobytes()
+            encoded = self.tokenizer.encode_batch_fast(
+                [text[a:b].decode("utf-8", "replace") for a, b in
+                 zip(starts.tolist(), (starts + piece.lengths[first[missing]]).tolist())],
+                add_special_tokens=False)
             for i, e in zip(missing, encoded):
-                known[hashes[i]] = np.array(e.ids, np.uint32).tobytes()
-        return [known[h] for h in hashes]
+                found[i] = recent[hashes[i]] = array("I", e.ids).tobytes()
+        return found
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -175,18 +192,38 @@ class Decoder:
         return out.T.reshape(-1)[:count]
 
 
-def _token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
+def _encoded(docs: DataFrame, tokenizer: str, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, n_tokens, ids`` of every text; ids take two bytes each where the vocabulary allows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordIds.of(tokenizer)
+        width = np.uint16 if known.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        for batch in batches:
+            ids = [i for _, i in known.encode(batch.column(1))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(len, ids), pa.int64()),
+                 pa.array([i.astype(width).tobytes() for i in ids], pa.binary())], ["doc_id", "n_tokens", "ids"])
+
+    return (docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
+            .mapInArrow(run, "doc_id long, n_tokens long, ids binary"))
+
+
+def _stored_ids(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, np.uint16 if len(data) == 2 * count else np.uint32)
+
+
+def _token_counts(encoded: DataFrame) -> DataFrame:
     def run(batches):
-        counts = np.zeros(1 << 16, np.int64)
+        counts = np.zeros(1, np.int64)
         for batch in batches:
-            for _, ids in WordIds.of(tokenizer).encode(batch.column(0)):
-                if len(ids) and ids.max() >= len(counts):
-                    counts = np.append(counts, np.zeros(int(ids.max()) + 1 - len(counts), np.int64))
-                np.add.at(counts, ids, 1)
+            for size, ids in zip(*(c.to_pylist() for c in batch.columns)):
+                found = np.bincount(_stored_ids(ids, size), minlength=len(counts))
+                found[:len(counts)] += counts
+                counts = found
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
-    return docs.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return (encoded.select("n_tokens", "ids").mapInArrow(run, "id long, n long")
+            .groupBy("id").agg(F.sum("n").alias("n")))
 
 
 BLOCKS = ("part int, block int, ids long, doc_ids array<long>, doc_tokens array<int>,"
@@ -199,38 +236,36 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
 
     A null text is empty; every document ends with id 1.  Rows without an id come
     first, rows of one id follow each other.  ``tokenizer`` is the path of a
-    vocabulary file that all executors can open.  Texts are encoded twice, for the
-    counts and for the files, rather than stored in between.
+    vocabulary file that all executors can open.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                        F.col(text_col).cast("binary").alias("text"))
-    # One row per id of the vocabulary.
-    counts = _token_counts(texts.select("text"), tokenizer).toPandas()
-    by_id = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
-    by_id[counts["id"]] = counts["n"]
-    lengths = code_lengths(by_id)
-    codes = canonical_codes(lengths)
-
-    def run(batches):
-        part, block = TaskContext.get().partitionId(), 0
-        doc_ids, tokens, held = [], [], 0
-        for batch in batches:
-            names = batch.column(0).to_pylist()
-            for row, ids in WordIds.of(tokenizer).encode(batch.column(1)):
-                doc_ids.append(names[row])
-                tokens.append(ids)
-                held += len(ids)
-                if held >= BLOCK_IDS:
-                    yield _block(part, block, doc_ids, tokens, lengths, codes)
-                    doc_ids, tokens, held, block = [], [], 0, block + 1
-        if doc_ids:
-            yield _block(part, block, doc_ids, tokens, lengths, codes)
-
     spark = docs.sparkSession
-    book = [(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)]
-    spark.createDataFrame(book, "id long, bits int").coalesce(1).write.parquet(f"{path}/codebook")
-    (texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-     .mapInArrow(run, BLOCKS).write.option("compression", "uncompressed").parquet(f"{path}/blocks"))
+    with Staging(spark) as staging:
+        encoded = staging.stage(_encoded(docs, tokenizer, id_col, text_col), "token-ids")
+        # One row per id of the vocabulary.
+        counts = _token_counts(encoded).toPandas()
+        by_id = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
+        by_id[counts["id"]] = counts["n"]
+        lengths = code_lengths(by_id)
+        codes = canonical_codes(lengths)
+
+        def run(batches):
+            part, block = TaskContext.get().partitionId(), 0
+            doc_ids, tokens, held = [], [], 0
+            for batch in batches:
+                for doc_id, size, ids in zip(*(c.to_pylist() for c in batch.columns)):
+                    doc_ids.append(doc_id)
+                    tokens.append(_stored_ids(ids, size))
+                    held += size
+                    if held >= BLOCK_IDS:
+                        yield _block(part, block, doc_ids, tokens, lengths, codes)
+                        doc_ids, tokens, held, block = [], [], 0, block + 1
+            if doc_ids:
+                yield _block(part, block, doc_ids, tokens, lengths, codes)
+
+        book = [(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)]
+        spark.createDataFrame(book, "id long, bits int").coalesce(1).write.parquet(f"{path}/codebook")
+        (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("ids"))
+         .mapInArrow(run, BLOCKS).write.option("compression", "uncompressed").parquet(f"{path}/blocks"))
 
 
 def _block(part, block, doc_ids, tokens, lengths, codes) -> pa.RecordBatch:

@@ -29,6 +29,8 @@ BUCKET_BITS = 18
 GRAMS = (3, 4, 5)
 #: Labelled documents whose evidence a bucket needs to count half.
 PRIOR_DOCUMENTS = 1.5
+#: Share of training windows without the evidence of whole words.
+LETTERS_ONLY = 0.4
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
@@ -253,7 +255,10 @@ def train(texts: list[bytes], labels: list[int], steps: int = 300, batch: int =
             bad, good = top[toxic[owner[top]]], top[~toxic[owner[top]]]
             other = np.flatnonzero(~toxic[owner])
         chosen = np.concatenate([random.choice(s, batch // n) for s, n in ((bad, 2), (good, 4), (other, 4))])
-        grads = _gradients(weights, x[chosen].astype(np.float32), present[chosen], toxic[owner[chosen]])
+        inputs = x[chosen].astype(np.float32)
+        # Some windows show letters only, as text with unseen words does.
+        inputs[random.random(len(inputs)) < LETTERS_ONLY, :, :2] = 0
+        grads = _gradients(weights, inputs, present[chosen], toxic[owner[chosen]])
         for k, g in grads.items():
             m = moments[k]
             m[0], m[1] = 0.9 * m[0] + 0.1 * g, 0.99 * m[1] + 0.01 * g * g

@@ -91,7 +91,7 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(column: pa.Array, word_bytes: np.ndarray = NOT_SPACE,
-           letters: np.ndarray = FOLDED) -> Iterator[Piece]:
+           letters: np.ndarray = FOLDED, piece_bytes: int = PIECE_BYTES) -> Iterator[Piece]:
     """Split a binary column of UTF-8 text into pieces with their words.
 
     A word is a longest run of bytes marked in ``word_bytes``; ``letters`` gives
@@ -102,7 +102,7 @@ def pieces(column: pa.Array, word_bytes: np.ndarray = NOT_SPACE,
     data, offsets = column_bytes(column)
     first = 0
     while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + piece_bytes, "right")) - 1
         last = min(max(last, first + 1), len(column))
         text = data[offsets[first]:offsets[last]]
         yield _piece(first, text, offsets[first:last + 1] - offsets[first], word_bytes, letters)
