@@ -22,7 +22,8 @@ def merge_into_table(spark: SparkSession, spec: TableSpec, changes: DataFrame,
 
     The merged table is published as a new version, all at once; merging the
     same batch again publishes the same rows.  Updated and inserted counts are
-    logged.  Returns the merged table.
+    logged.  Returns the merged table; if a key in it is NULL or repeated, nothing is
+    stored and the table is returned as it was.
     """
     warehouse = warehouse_dir(spark, warehouse_root)
     keys = list(keys or spec.key)
@@ -30,6 +31,9 @@ def merge_into_table(spark: SparkSession, spec: TableSpec, changes: DataFrame,
     batch = changes.select(*spec.column_names)
     counts = change_counts(current, batch, keys).first()
     result = publish_table(upsert(current, batch, keys), warehouse, spec, check_key=True)
+    if not result.published:
+        log.warning("%s merge refused: the stored table stays as it was", spec.name)
+        return current
     log.info("%s merge: %d updated, %d inserted", spec.name, counts["updated"],
              counts["inserted"])
     return result.rows

@@ -139,12 +139,14 @@ def last_month_of_orders(ex: Extracts) -> tuple[dt.date, dt.date]:
     return first, following - dt.timedelta(days=1)
 
 
-def refresh_days(spark: SparkSession, source_root: str, start: dt.date | None = None,
-                 end: dt.date | None = None, warehouse_root: str | None = None,
+def refresh_days(spark: SparkSession, source_root: str, start: dt.date | None = dt.date(2025, 12, 1),
+                 end: dt.date | None = dt.date(2025, 12, 31), warehouse_root: str | None = None,
                  load_missing: bool = True) -> DataFrame:
     """Replace dates ``start``..``end`` (inclusive) in the fact and the five rollups.
 
-    Without a range, the calendar month of the latest order is refreshed.  A
+    The default is December 2025; None for either date stands for the calendar month
+    of the latest order.  The range is stored whatever its keys are; ``check_*`` jobs
+    report NULL or repeated ones.  A
     table never published before is first loaded in full when ``load_missing``
     is set (a refused full load leaves it empty outside the range).  Returns,
     per table, the number of its rows dated in the range.
@@ -172,10 +174,11 @@ def _refresh_range(spark, ex, warehouse, start, end, load_missing, lines, totals
         kept = current.where(F.col("date_id").isNull() | ~in_range)
         fresh = _rows_for(ex, table, lines, totals).where(in_range)
         if "id" in spec.column_names and table != "fact_sales":
-            next_id = F.coalesce(current.select(F.max("id")).scalar(), F.lit(0)) + 1
+            # After the kept ids only, so a rerun gives the same rows the same ids.
+            next_id = F.coalesce(kept.select(F.max("id")).scalar(), F.lit(0)) + 1
             fresh = loads.number_rollup(table, fresh, start=next_id)
         result = publish_table(kept.unionByName(fresh.select(*spec.column_names)), warehouse,
-                               spec, check_key=_natural_key(table), sort_within=("date_id",))
+                               spec, sort_within=("date_id",))
         dated = result.rows.where(in_range).count()
         log.info("%s: %d rows dated %s..%s (published=%s)", table, dated, start, end,
                  result.published)

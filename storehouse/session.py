@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "storehouse.warehouse.dir"
+SHARED_CONF = "storehouse.shared.dir"  #: set here, so every call in a session finds one folder
 
 # Settings the jobs are designed around.  AQE coalesces small shuffle
 # partitions, splits skewed join partitions (hot order, customer and NULL keys)
@@ -75,7 +76,8 @@ def shared_dir(spark: SparkSession) -> str:
     error: a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    path = (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(SHARED_CONF, None)
+            or sc.getCheckpointDir())
     if not path:
         if not _is_local(spark):
             raise RuntimeError(
@@ -86,6 +88,7 @@ def shared_dir(spark: SparkSession) -> str:
         # The setting is read when the context starts; one given later (or the
         # local fallback) still has to be registered for ``checkpoint()``.
         sc.setCheckpointDir(path)
+    spark.conf.set(SHARED_CONF, path)
     return path.rstrip("/")
 
 

@@ -29,7 +29,8 @@ from storehouse.schemas import TableSpec
 # INSERT INTO <table> (<columns>) VALUES (<values>);  groups: table, columns, values
 STATEMENT = (r"(?is)^\s*INSERT\s+INTO\s+([A-Za-z_][A-Za-z0-9_.]*)\s*\(([^)]*)\)"
              r"\s*VALUES\s*\((.*)\)\s*;?\s*$")
-TOKEN = r"'(?:[^']|'')*'|(?i:NULL)|[-+]?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
+# Possessive repeats: a text of any length is read without going back or deeper.
+TOKEN = r"'[^']*+(?:''[^']*+)*+'|(?i:NULL)|[-+]?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 TOKEN_LIST = r"^\s*X(\s*,\s*X)*\s*$"
 REJECT_SCHEMA = "file string, line_number bigint, line string, reason string"
 
@@ -39,15 +40,17 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.text(path).select(
         F.input_file_name().alias("file"), F.col("value").alias("line"),
         F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid"))
-    counts = raw.groupBy("file", "__pid").agg(F.count(F.lit(1)).alias("__n"))
+    counts = raw.groupBy("file", "__pid").agg(F.count(F.lit(1)).alias("__n"),
+                                              F.min("__mid").alias("__first"))
     earlier = Window.partitionBy("file").orderBy("__pid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(
         F.col("file").alias("__file"), F.col("__pid").alias("__opid"),
-        (F.sum("__n").over(earlier) - F.col("__n")).alias("__before"))
-    joined = raw.join(F.broadcast(offsets), (F.col("file") == F.col("__file"))
+        (F.sum("__n").over(earlier) - F.col("__n")).alias("__before"), "__first")
+    joined = raw.join(offsets, (F.col("file") == F.col("__file"))
                       & (F.col("__pid") == F.col("__opid")), "inner")
-    position = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
+    # A partition may hold several small files; places count from the file's first line in it.
+    position = F.col("__mid") - F.col("__first")
     return joined.select("file", (F.col("__before") + position + 1).alias("line_number"), "line")
 
 

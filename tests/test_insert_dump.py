@@ -58,3 +58,19 @@ def test_line_numbers_follow_each_file(spark, tmp_path):
     assert rejects.count() == 0
     assert all(r["line_number"] == r["id"] % 1000 + 1 for r in got)
     assert len(got) == 1500
+
+
+def test_line_numbers_of_many_small_files(spark, tmp_path):
+    for part in range(30):
+        (tmp_path / f"part-{part}.sql").write_text("\n".join(
+            f"INSERT INTO customers (id, name) VALUES ({part * 10 + i}, 'n');" for i in range(3)))
+    rows, _ = parse_insert_dump(spark, str(tmp_path), CUSTOMERS)
+    assert {r.id: r.line_number for r in rows.collect()} == {
+        part * 10 + i: i + 1 for part in range(30) for i in range(3)}
+
+
+def test_long_text_parses(spark, tmp_path):
+    name = "it''s long " * 10_000
+    (tmp_path / "long.sql").write_text(f"INSERT INTO customers (id, name) VALUES (1, '{name}');")
+    rows, _ = parse_insert_dump(spark, str(tmp_path), CUSTOMERS)
+    assert rows.first().name == name.replace("''", "'")

@@ -43,7 +43,7 @@ def test_range_refresh_replaces_only_the_range(spark, odd, warehouse, tmp_path):
     older = tmp_path / "older"
     older.mkdir()
     for name in schemas.SOURCES:
-        shutil.copy(f"{odd}/{name}.parquet", older / f"{name}.parquet")
+        shutil.copyfile(f"{odd}/{name}.parquet", older / f"{name}.parquet")
     orders = pd.read_parquet(f"{odd}/customer_orders.parquet")
     december = orders[(orders.order_date >= dt.date(2025, 12, 1))].id
     lines = pq.read_table(f"{odd}/order_items.parquet")

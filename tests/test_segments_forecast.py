@@ -31,12 +31,14 @@ def test_forecast_matches_weekday_average(spark, odd):
     latest = orders["order_date"].dropna().max()
     dated = lines.merge(orders[["id", "order_date"]], left_on="order_id", right_on="id")
     dated = dated.dropna(subset=["order_date", "product_id"])
-    start = latest - dt.timedelta(days=7 * 8 - 1)
-    recent = dated[(dated.order_date >= start) & (dated.order_date <= latest)].copy()
-    recent["weekday"] = pd.to_datetime(recent.order_date).dt.isocalendar().day
-    means = (recent.groupby(["product_id", "weekday"])["quantity"].sum() / 8.0).to_dict()
+    ago = dated.order_date.map(lambda day: (latest - day).days // 7)
+    dated["weekday"] = pd.to_datetime(dated.order_date).dt.isocalendar().day
+    dated["weighted"] = dated.quantity.fillna(0) * 0.5 ** (ago / 8)
+    weights = ago.groupby(dated.product_id).max().map(lambda n: sum(0.5 ** (i / 8) for i in range(n + 1)))
+    means = {(p, w): max(0.0, units / weights[p]) for (p, w), units in
+             dated.groupby(["product_id", "weekday"])["weighted"].sum().items()}
     result = forecast.product_demand_forecast(spark, odd).collect()
-    products = set(recent.product_id.astype(int))
+    products = set(dated.product_id.astype(int))
     assert {r["product_id"] for r in result} == products
     assert len(result) == 28 * len(products)
     for r in result:

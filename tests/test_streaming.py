@@ -34,7 +34,7 @@ def stream_root(tmp_path, odd):
     root = tmp_path / "source"
     root.mkdir()
     for name in ("customer_orders", "customers", "products", "stores"):
-        shutil.copy(f"{odd}/{name}.parquet", root / f"{name}.parquet")
+        shutil.copyfile(f"{odd}/{name}.parquet", root / f"{name}.parquet")
     return root
 
 
