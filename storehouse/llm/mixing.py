@@ -25,8 +25,12 @@ FILLS = 3
 
 
 def word_count(text: Column) -> Column:
-    """Runs of characters other than blank, tab, line feed and their like; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    """Runs of characters other than blank, tab, line feed and their like; null has none.
+
+    Every word shrinks to one letter, so no array of all words is built.
+    """
+    letters = F.regexp_replace(text, r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", "w")
+    return F.coalesce(F.length(F.translate(letters, " \t\n\v\f\r", "")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,

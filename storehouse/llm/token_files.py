@@ -36,8 +36,8 @@ END_ID = 1
 LONGEST_CODE = 16
 BLOCK_IDS = 1 << 18
 CHECKPOINT_IDS = 256
-#: Words whose ids a Python worker remembers at most, some 250 MB.
-REMEMBERED_WORDS = 1_400_000
+#: Words whose ids a Python worker remembers at most, some 130 MB.
+REMEMBERED_WORDS = 700_000
 #: Text that is encoded together; a word occurring in it again costs next to nothing.
 TEXT_BYTES = 1 << 21
 
