@@ -61,6 +61,10 @@ def distinct_words(piece: words.Piece) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return _buckets(hashes), np.concatenate(grams), np.concatenate(owners), back
 
 
+def _of_text(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    return distinct_words(next(words.pieces(pa.array([text], pa.binary()), words.ALPHANUMERIC)))
+
+
 def _inputs(word_evidence: np.ndarray, gram_evidence: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Inputs of each distinct word: its own evidence, the strongest and the mean of its letters'."""
     count = len(word_evidence)
@@ -223,16 +227,13 @@ def train(texts: list[bytes], labels: list[int], steps: int = 300, batch: int =
     if toxic.all() or not toxic.any():
         return Model(weights, np.zeros(size, np.float32), np.zeros(size, np.float32), np.inf)
     share = float(toxic.mean())
-    documents, seen = [], np.zeros((2, 2, size), np.int32)
-    column = pa.array(texts, pa.binary())
-    for row in range(len(texts)):
-        pieces = list(words.pieces(column.slice(row, 1), words.ALPHANUMERIC))
-        found = distinct_words(pieces[0])
-        documents.append(found)
+    seen = np.zeros((2, 2, size), np.int32)
+    for row, found in enumerate(map(_of_text, texts)):
         for kind in (0, 1):
             seen[kind, int(toxic[row]), np.unique(found[kind])] += 1
     x_parts, present_parts, owner_parts = [], [], []
-    for row, (buckets, grams, owners, back) in enumerate(documents):
+    # Texts are read twice: the letter sequences of all of them would fill the memory.
+    for row, (buckets, grams, owners, back) in enumerate(map(_of_text, texts)):
         if not len(back):
             continue
         own = np.array([not toxic[row], toxic[row]], np.int32)
