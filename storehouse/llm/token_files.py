@@ -19,8 +19,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +36,11 @@ END_ID = 1
 LONGEST_CODE = 16
 BLOCK_IDS = 1 << 18
 CHECKPOINT_IDS = 256
-#: Words whose ids a Python worker remembers at most, some 130 MB.
-REMEMBERED_WORDS = 700_000
+#: A Python worker that remembers the ids of more words, some 30 MB, starts anew.
+REMEMBERED_WORDS = 1_000_000
+WORDS_AT_ONCE = 4096
 #: Text that is encoded together; a word occurring in it again costs next to nothing.
-TEXT_BYTES = 1 << 21
+TEXT_BYTES = 1 << 19
 
 _known: dict[tuple[str, int], WordIds] = {}
 
@@ -56,8 +57,13 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.recent: dict[int, bytes] = {}
-        self.older: dict[int, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Hashes of the words known, ascending, with the place and number of each word's ids.
+        self.hashes = np.empty(0, np.uint64)
+        self.begins = self.sizes = np.empty(0, np.int32)
+        self.ids = np.empty(0, np.uint32)
 
     @staticmethod
     def of(path: str) -> WordIds:
@@ -70,42 +76,41 @@ class WordIds:
         """Row number and ids, with the end id, of each text in a binary column."""
         for piece in words.pieces(column, letters=words.EXACT, piece_bytes=TEXT_BYTES):
             hashes, first, back = np.unique(piece.hashes, return_index=True, return_inverse=True)
-            ids = self._of_words(piece, hashes.tolist(), first)
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-            flat = np.frombuffer(b"".join(ids), np.uint32)
-            begins = np.cumsum(sizes) - sizes
+            self._learn(piece, hashes, first)
+            known = np.searchsorted(self.hashes, hashes)
+            begins, sizes = self.begins[known], self.sizes[known]
             counts = sizes[back]
             ends = np.cumsum(counts)
             place = np.repeat(begins[back] - (ends - counts), counts)
-            tokens = flat[place + np.arange(len(place))]
+            tokens = self.ids[place + np.arange(len(place))]
             edges = np.concatenate([[0], ends])[piece.word_bounds]
             for i in range(len(edges) - 1):
                 yield piece.first + i, np.append(tokens[edges[i]:edges[i + 1]], np.uint32(END_ID))
 
-    def _of_words(self, piece: words.Piece, hashes: list[int], first: np.ndarray) -> list[bytes]:
-        """Ids of distinct words.  When half the memory is full, words not met since go."""
-        if len(self.recent) > REMEMBERED_WORDS // 2:
-            self.recent, self.older = {}, self.recent
-        recent, older = self.recent, self.older
-        found = list(map(recent.get, hashes))
-        missing = []
-        for i, ids in enumerate(found):
-            if ids is None:
-                ids = older.get(hashes[i])
-                if ids is None:
-                    missing.append(i)
-                else:
-                    found[i] = recent[hashes[i]] = ids
-        if missing:
-            starts = piece.starts[first[missing]]
-            text = piece.text.tobytes()
-            encoded = self.tokenizer.encode_batch_fast(
-                [text[a:b].decode("utf-8", "replace") for a, b in
-                 zip(starts.tolist(), (starts + piece.lengths[first[missing]]).tolist())],
-                add_special_tokens=False)
-            for i, e in zip(missing, encoded):
-                found[i] = recent[hashes[i]] = array("I", e.ids).tobytes()
-        return found
+    def _learn(self, piece: words.Piece, hashes: np.ndarray, first: np.ndarray) -> None:
+        """Encode those of a piece's distinct words that are not known."""
+        if len(self.hashes) > REMEMBERED_WORDS:
+            self._forget()
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        within = place < len(self.hashes)
+        new[within] = self.hashes[place[within]] != hashes[within]
+        starts = piece.starts[first[new]]
+        ends = starts + piece.lengths[first[new]]
+        sizes, ids = [self.sizes[:0]], [self.ids]
+        for i in range(0, len(starts), WORDS_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(
+                [piece.text[a:b].tobytes().decode("utf-8", "replace")
+                 for a, b in zip(starts[i:i + WORDS_AT_ONCE].tolist(), ends[i:i + WORDS_AT_ONCE].tolist())],
+                add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int32, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        added = np.concatenate(sizes)
+        begins = len(self.ids) + np.cumsum(added) - added
+        self.hashes = np.insert(self.hashes, place[new], hashes[new])
+        self.begins = np.insert(self.begins, place[new], begins)
+        self.sizes = np.insert(self.sizes, place[new], added)
+        self.ids = np.concatenate(ids)
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -198,10 +203,10 @@ def _encoded(docs: DataFrame, tokenizer: str, id_col: str, text_col: str) -> Dat
         known = WordIds.of(tokenizer)
         width = np.uint16 if known.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         for batch in batches:
-            ids = [i for _, i in known.encode(batch.column(1))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, ids), pa.int64()),
-                 pa.array([i.astype(width).tobytes() for i in ids], pa.binary())], ["doc_id", "n_tokens", "ids"])
+            ids = [i.astype(width).tobytes() for _, i in known.encode(batch.column(1))]
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // np.dtype(width).itemsize
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(ids, pa.binary())],
+                                             ["doc_id", "n_tokens", "ids"])
 
     return (docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
             .mapInArrow(run, "doc_id long, n_tokens long, ids binary"))
@@ -297,7 +302,8 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) ->
     def run(batches):
         decoder = Decoder(lengths)
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 ids = decoder.unpack(row["payload"], np.array(row["checkpoints"]), row["ids"])
                 ends = np.cumsum(row["doc_tokens"])
                 texts = np.split(ids, ends[:-1])

@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 18
+#: Powers kept between pieces; those for longer texts are made when needed.
+KEPT_POWERS = (1 << 20) + 1
 
 
 def _bytes_outside(*ranges: tuple[int, int]) -> np.ndarray:
@@ -51,7 +53,9 @@ def powers(count: int, base: int = _BASE) -> np.ndarray:
     if table is None or count > len(table):
         steps = np.full(max(count, PIECE_BYTES + 1), base, np.uint64)
         steps[0] = 1
-        table = _tables[base] = np.multiply.accumulate(steps)
+        table = np.multiply.accumulate(steps, out=steps)
+        if count <= KEPT_POWERS:
+            _tables[base] = table
     return table[:count]
 
 
@@ -115,10 +119,9 @@ def _piece(first: int, text: np.ndarray, bounds: np.ndarray, word_bytes: np.ndar
     # A word's hash is the sum of its letters' numbers times the powers of their
     # places.  One running sum over the piece has it as a difference, shifted by
     # the word's own place.
-    values = letters[text]
-    values *= powers(len(text))
     sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(values, out=sums[1:])
+    np.multiply(letters[text], powers(len(text)), out=sums[1:])
+    np.cumsum(sums, out=sums)
     hashes = mixed((sums[ends] - sums[starts]) * powers(len(text) + 1, _INVERSE)[starts])
     return Piece(first, text, bounds, hashes, starts, ends - starts,
                  np.searchsorted(starts, bounds))
