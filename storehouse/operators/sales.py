@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storehouse.operators.facts import order_line_summary
+from storehouse.operators.lines import left_join_spreading_nulls
 from storehouse.schemas import MONEY_SUM, REVENUE_SUM
 
 
@@ -52,8 +53,8 @@ def sales_by_country_and_channel(items: DataFrame, orders: DataFrame,
                                  customers: DataFrame) -> DataFrame:
     """Per day, customer country and channel: quantity and revenue."""
     people = customers.select(F.col("id").alias("customer_id"), "country")
-    header = orders.select("id", "order_date", "sales_channel", "customer_id").join(
-        people, "customer_id", "left")
+    header = left_join_spreading_nulls(
+        orders.select("id", "order_date", "sales_channel", "customer_id"), people, "customer_id")
     joined = _summary_with_orders(items, header, "order_date", "sales_channel", "country")
     return joined.groupBy(F.col("order_date").alias("date_id"), "country", "sales_channel").agg(
         F.sum("quantity").alias("total_quantity"),

@@ -17,7 +17,7 @@ from storehouse.functions.calendar import iso_weekday, month_start
 from storehouse.functions.measures import line_revenue
 from storehouse.operators import sales
 from storehouse.operators.facts import order_line_summary
-from storehouse.operators.lines import items_with_order
+from storehouse.operators.lines import items_with_order, left_join_spreading_nulls
 from storehouse.plans.loads import distinct_lines
 from storehouse.schemas import REVENUE_SUM
 from storehouse.sources.extracts import Extracts
@@ -171,8 +171,9 @@ def sales_cube_country_channel_category(spark: SparkSession, source_root: str) -
     ex = Extracts(spark, source_root)
     catalogue = ex.products.select(F.col("id").alias("product_id"), "category")
     people = ex.customers.select(F.col("id").alias("customer_id"), "country")
-    header = ex.orders.select(F.col("id").alias("order_id"), "sales_channel", "customer_id").join(
-        people, "customer_id", "left")
+    header = left_join_spreading_nulls(
+        ex.orders.select(F.col("id").alias("order_id"), "sales_channel", "customer_id"), people,
+        "customer_id", spread_by="order_id")
     lines = distinct_lines(ex).join(catalogue, "product_id", "left").groupBy(
         "order_id", "category").agg(F.sum("quantity").alias("quantity"),
                                     F.sum(line_revenue()).alias("revenue"))
