@@ -100,3 +100,14 @@ def test_passages_are_found_with_changes(documents, prose):
     assert (found[2].other_id, found[2].start, found[2].end, found[2].other_start, found[2].similarity) == (1, 40, 120, 100, 1.0)
     assert found[3].other_id == 1 and found[3].start <= 12 and found[3].end >= 75 and found[3].similarity < 1
     assert repeated_passages(documents([])).count() == 0
+
+
+def test_passages_of_lines_known_from_elsewhere_are_found(documents, prose):
+    line, sentences = prose(12, 30), [prose(20, 40 + i) for i in range(4)]
+    rows = [(1, f"{prose(30, 31)} {line} {prose(30, 32)}", "a"), (2, " ".join([line] * 5), "a"), (3, " ".join([line] * 5), "a")]
+    for first in (10, 30):  # each sentence alone before and after the text that has all
+        rows += [(first + i, f"{prose(30, first + i + 50)} {s} {prose(30, first + i + 90)}", "a") for i, s in enumerate(sentences)]
+    rows += [(20, f"{prose(40, 33)} {' '.join(sentences)}", "b"), (40, f"{' '.join(sentences)} {prose(40, 34)}", "b")]
+    found = repeated_passages(documents(rows)).collect()
+    assert {r.doc_id for r in found if r.other_id == 2} == {3}
+    assert any((r.doc_id, r.other_id, r.start, r.end) == (40, 20, 0, 80) for r in found)
