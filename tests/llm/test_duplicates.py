@@ -111,3 +111,15 @@ def test_passages_of_lines_known_from_elsewhere_are_found(documents, prose):
     found = repeated_passages(documents(rows)).collect()
     assert {r.doc_id for r in found if r.other_id == 2} == {3}
     assert any((r.doc_id, r.other_id, r.start, r.end) == (40, 20, 0, 80) for r in found)
+
+
+def test_passages_with_changes_near_their_ends_are_found(documents, prose):
+    rows = []
+    for i in range(20):
+        passage = prose(60, 200 + i).split()
+        rows.append((i, f"{prose(40, 300 + i)} {' '.join(passage)} {prose(40, 400 + i)}", "a"))
+        passage[11] = passage[47] = "changed"
+        rows.append((100 + i, f"{prose(40, 500 + i)} {' '.join(passage)} {prose(40, 600 + i)}", "a"))
+    found = {r.doc_id: r for r in repeated_passages(documents(rows)).collect() if r.end - r.start >= 58}
+    assert set(found) == set(range(100, 120))
+    assert all(r.other_id == i - 100 and abs(r.start - 40) < 3 and abs(r.end - 100) < 3 for i, r in found.items())
