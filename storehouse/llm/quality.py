@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from storehouse.llm import words
 
 BUCKET_BITS = 16
-#: Trusted documents that the target counts are taken from, chosen by a hash of their id.
-TRUSTED_DOCUMENTS = 5_000
 #: Occurrences that a bucket needs before its ratio weighs much.
 PRIOR_COUNT = 20.0
 #: Neutral n-grams added to every text, so a few words alone condemn none.
@@ -43,16 +41,15 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
                text_col: str = "text") -> np.ndarray:
     """Log-likelihood ratio of each bucket between trusted and all documents.
 
-    Counts cover every document.  ``trusted`` has the ids of trusted documents,
-    ``TRUSTED_DOCUMENTS`` of them at most.
+    Counts cover every document.  ``trusted`` has the ids of trusted documents; a
+    null among them stands for none.
     """
-    ids = {r[0] for r in trusted.select(id_col).collect()}
     size = 1 << BUCKET_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, size), np.int64)
         for batch in batches:
-            of_trusted = [i in ids for i in batch.column(0).to_pylist()]
+            of_trusted = batch.column(0).to_pylist()
             for piece in words.pieces(batch.column(1), letters=words.EXACT):
                 for row, hashes in piece.documents():
                     found = np.bincount(ngram_buckets(hashes), minlength=size) \
@@ -68,7 +65,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0, used]),
                                           pa.array(counts[1, used])], ["bucket", "n", "n_trusted"])
 
-    rows = (docs.select(F.col(id_col), F.col(text_col).cast("binary"))
+    ids = trusted.select(F.col(id_col).alias("id")).distinct().withColumn("trusted", F.lit(True))
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).join(ids, "id", "left")
+            .select(F.coalesce("trusted", F.lit(False)), "text")
             .mapInArrow(count, "bucket long, n long, n_trusted long")
             .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("t")).toPandas())
     ratios = np.zeros(size)
@@ -138,8 +137,7 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     Any other text is kept when its score is at least ``LOWEST_SCORE``.  A null
     text has no words.
     """
-    chosen = trusted.select(id_col).distinct().orderBy(F.xxhash64(id_col), id_col).limit(TRUSTED_DOCUMENTS)
-    found = measured(docs, log_ratios(docs, chosen, id_col, text_col), text_col)
+    found = measured(docs, log_ratios(docs, trusted, id_col, text_col), text_col)
     failed = (F.col("measures.n_words") < 20) | (
         100 * F.col("measures.n_repeat_words") > 30 * F.col("measures.n_words"))
     return found.select(id_col, "measures.*", failed.alias("base_failed"),
