@@ -188,7 +188,11 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str,
 
     texts = docs.select(F.col(id_col).cast("long").alias("example"),
                         F.col(text_col).cast("binary").alias("text"))
-    return (texts.join(wanted.select("set_id", "example"), "example").select("set_id", "text")
+    by_id = texts.join(wanted.select("set_id", "example"), "example").select("set_id", "text")
+    # Classes in which no document has an id.
+    by_set = (with_set_id(texts.filter("example IS NULL"), like).dropDuplicates(["set_id"])
+              .join(wanted.filter("example IS NULL").select("set_id"), "set_id").select("set_id", "text"))
+    return (by_id.union(by_set)
             .mapInArrow(run, "set_id long, shingles binary").dropDuplicates(["set_id"]))
 
 
@@ -270,11 +274,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and is linked with nothing.
 
     Returns one row per input row: ``doc_id, n_shingles, component_id, kept,
-    set_id``.  ``component_id`` is the smallest id that the document reaches over
+    set_id, group_id``.  ``component_id`` is the smallest id that the document reaches over
     links, itself included; ``kept`` marks the document with that id, so repeated
     rows of one id are kept or dropped together.  A row without an id counts as
     kept only if no row of its group has one.  ``set_id`` is equal for texts with
-    equal shingle sets.
+    equal shingle sets, ``group_id`` for all linked texts, whatever their ids.
     """
     spark = docs.sparkSession
     with Staging(spark) as staging:
@@ -295,12 +299,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _with_components(sets: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFrame:
     reached = classes.join(linked.withColumnRenamed("node", "set_id"), "set_id")
     lowest = reached.groupBy("root").agg(F.min("example").alias("lowest"))
-    of_class = (classes.join(reached.join(lowest, "root").select("set_id", "lowest"), "set_id", "left")
-                .select("set_id", F.coalesce("lowest", "example").alias("lowest")))
+    of_class = (classes.join(reached.join(lowest, "root").select("set_id", "root", "lowest"), "set_id", "left")
+                .select("set_id", "root", F.coalesce("lowest", "example").alias("lowest")))
     component = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id"))
     return (sets.join(of_class, "set_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component).alias("kept"), "set_id"))
+                    F.col("doc_id").eqNullSafe(component).alias("kept"), "set_id", F.coalesce("root", "set_id").alias("group_id")))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

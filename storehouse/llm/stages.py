@@ -22,15 +22,16 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id.
+    """One document of each near-duplicate group, that with the smallest id if any has one.
 
-    Of several rows with that id in a group one stays.  Texts without words are no
+    Groups depend on the texts alone, so different texts stay though they share an id
+    or have none.  Of several rows with the chosen id in a group one stays.  Texts without words are no
     duplicates; only repeated ids among them are reduced to one row.
     """
     groups = near_duplicates(docs, like=like)
-    kept = (groups.filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("set_id").alias("kept_set"),
-                                         F.col("component_id").alias("group"))
-            .groupBy("kept_id", "group").agg(F.min("kept_set").alias("kept_set")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "set_id")).alias("first")
+    kept = (groups.groupBy("group_id", F.when(F.col("n_shingles") == 0, F.col("doc_id"))).agg(first)
+            .select(F.col("first.doc_id").alias("kept_id"), F.col("first.set_id").alias("kept_set")))
     rows = with_set_id(docs.select(F.struct("*").alias("row"), "doc_id", "text"), like)
     met = rows.join(kept, rows["doc_id"].eqNullSafe(kept["kept_id"]) & (rows["set_id"] == kept["kept_set"]))
     return met.dropDuplicates(["kept_id", "kept_set"]).select("row.*")

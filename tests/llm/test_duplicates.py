@@ -63,6 +63,14 @@ def test_one_document_of_each_group_stays(documents, prose):
     assert near_duplicates(documents([])).count() == 0
 
 
+def test_different_texts_stay_without_or_under_one_id(documents, prose):
+    base = prose(300, 5)
+    rows = [(None, prose(50, 1), "a"), (None, prose(50, 2), "a"), (7, prose(50, 3), "a"), (7, prose(50, 4), "b"),
+            (None, base, "a"), (None, base, "b"), (None, edited(base, 150, 7), "b")]
+    kept = [r.text for r in without_near_duplicates(documents(rows)).collect()]
+    assert len(kept) == 5 and {r[1] for r in rows[:4]} < set(kept)
+
+
 def test_pruning_keeps_likely_pairs():
     fewest = fewest_matches(0.8, 100, 25, 1e-6)
     assert fewest == sorted(fewest) and 40 < fewest[-1] < 70
