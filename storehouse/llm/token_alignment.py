@@ -23,6 +23,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,19 @@ FRAGMENTS_AT_ONCE = 8
 TEXT_BYTES = 1 << 19
 TEXTS_AT_ONCE = 4096
 BLOCK_BYTES = 1 << 23
+WORDS_AT_ONCE = 4096
+#: So many words, some 50 MB, stay known to a Python worker.
+REMEMBERED_WORDS = 300_000
 #: Bits of an id; a pair is the first id before the second.
 ID_BITS = 24
 
 #: A blank between visible ASCII characters.  Both tokenizers start a token there,
 #: whatever stands before or after.
 _BREAK = re.compile(rb"(?<=[!-~]) (?=[!-~])")
+#: Words that stay apart when they are joined by blanks.
+_APART = re.compile(rb"[!-~](?:.*[!-~])?", re.DOTALL)
+#: Stands for a blank in pieces, so a text that has it is changed.
+_BLANK_MARK = "▁".encode()
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
 BLOCK = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>,"
@@ -77,10 +85,32 @@ class Side:
         self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
         #: Each id followed by a comma, then each followed by what ends its side of a group.
         self.texts = [b"%d%b" % (i, end) for end in (b",", last) for i in range(len(tokens))]
+        #: Ids of the words known, one after the other, and where each word's begin.
+        self._ids, self._begins = np.empty(0, np.int32), np.zeros(2, np.int64)
 
     def spells(self, ids: list[int], text: bytes) -> bool:
         return b"".join(map(self.tokens.__getitem__, ids)) == text
 
+    def forget(self, number: int) -> None:
+        """Forget the word with this number and all later ones."""
+        self._begins = self._begins[:number + 1]
+        self._ids = self._ids[:self._begins[-1]]
+
+    def learn(self, ids: np.ndarray, word_ends: np.ndarray) -> int:
+        """Remember the ids of words that end at these bytes; returns the first one's number."""
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), word_ends) + 1
+        first = len(self._begins) - 1
+        self._begins = np.append(self._begins, len(self._ids) + ends)
+        self._ids = np.append(self._ids, ids)
+        return first
+
+    def of_words(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of known words in turn."""
+        begins = self._begins[numbers]
+        sizes = self._begins[numbers + 1] - begins
+        ends = np.cumsum(sizes)
+        return self._ids[np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1])]
+
 
 class Tokenizers:
     """A byte-level tokenizer (a) and a piece tokenizer that adds a blank itself (b)."""
@@ -98,6 +128,8 @@ class Tokenizers:
         self.a = Side([bytes(letters[c] for c in t) for t in a_tokens], b"|")
         self.b = Side([self._piece_bytes(self._b.id_to_piece(i)) for i in range(self._b.get_piece_size())],
                       b";")
+        #: The number of each word known; 0 stands for those that a tokenizer changes.
+        self._numbers: dict[bytes, int] = {}
 
     @staticmethod
     def _piece_bytes(piece: str) -> bytes:
@@ -113,13 +145,43 @@ class Tokenizers:
 
     def encode(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
         """Ids of texts that begin with a blank; None if either tokenizer changes the text."""
-        decoded = [text.decode("utf-8", "replace") for text in texts]
-        a_found = self._a.encode_batch_fast(decoded, add_special_tokens=False)
-        b_found = self._b.encode([text[1:] for text in decoded], num_threads=1)
-        for text, a, b in zip(texts, a_found, b_found):
-            ids = a.ids
-            same = self.a.spells(ids, text) and self.b.spells(b, text)
-            yield (np.array(ids, np.int32), np.array(b, np.int32)) if same else None
+        split = [_BREAK.split(text[1:]) for text in texts]
+        self._forget()
+        self._learn([word for word in dict.fromkeys(chain.from_iterable(split)) if word not in self._numbers])
+        for words in split:
+            numbers = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
+            yield (self.a.of_words(numbers), self.b.of_words(numbers)) if numbers.all() else None
+
+    def _forget(self) -> None:
+        """Keep the words met first, which include the frequent ones."""
+        first = 0
+        while len(self._numbers) > REMEMBERED_WORDS:
+            first = self._numbers.popitem()[1] or first
+        if first:
+            self.a.forget(first)
+            self.b.forget(first)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words, many in one text where that keeps them apart."""
+        joined = [w for w in words if _APART.fullmatch(w) and _BLANK_MARK not in w]
+        for i in range(0, len(joined), WORDS_AT_ONCE):
+            self._learn_together(joined[i:i + WORDS_AT_ONCE])
+        for word in words:
+            if word not in self._numbers:
+                self._learn_together([word])
+
+    def _learn_together(self, words: list[bytes]) -> None:
+        text = b" " + b" ".join(words)
+        decoded = text.decode("utf-8", "replace")
+        a = self._a.encode_batch_fast([decoded], add_special_tokens=False)[0].ids
+        b = self._b.encode(decoded[1:])
+        if self.a.spells(a, text) and self.b.spells(b, text):
+            ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+            first = self.a.learn(np.array(a, np.int32), ends)
+            self.b.learn(np.array(b, np.int32), ends)
+            self._numbers.update(zip(words, range(first, first + len(words))))
+        elif len(words) == 1:
+            self._numbers[words[0]] = 0
 
 
 class Alignment:

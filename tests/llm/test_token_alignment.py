@@ -83,6 +83,7 @@ def test_matches_a_comparison_of_every_byte(spark, documents, prose, paths, monk
     monkeypatch.setattr(alignment, "TEXT_BYTES", 200)
     monkeypatch.setattr(alignment, "BLOCK_BYTES", 400)
     monkeypatch.setattr(alignment, "FRAGMENTS_AT_ONCE", 3)
+    monkeypatch.setattr(alignment, "REMEMBERED_WORDS", range_bytes)
     rows = [(i, text) for i, text in enumerate(ODD)]
     rows += [(100 + i, prose(5 * i, i)) for i in range(12)] + [(100, prose(30, 1)), (None, prose(30, 1)), (105, prose(25, 5))]
     found = alignment.aligned_tokens(documents([(*r, None) for r in rows]), *paths)
