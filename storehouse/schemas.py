@@ -99,6 +99,11 @@ SOURCES: dict[str, TableSpec] = {
                  ORDER_ITEMS, INVENTORY_MOVEMENTS)
 }
 
+# Logs kept beside the eight tables of the operational database.
+ORDER_STORES = _spec("order_stores", [("id", BIGINT), ("store_id", BIGINT)])
+ORDER_ITEM_ENTRIES = _spec("order_item_entries", [("id", BIGINT), ("entered_on", DATE)])
+EXTRACTS = SOURCES | {spec.name: spec for spec in (ORDER_STORES, ORDER_ITEM_ENTRIES)}
+
 # Warehouse tables.
 DIM_CUSTOMER = _spec(
     "dim_customer",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storehouse.schemas import SOURCES, TableSpec
+from storehouse.schemas import EXTRACTS, TableSpec
 
 
 def table_path(root: str, name: str) -> str:
@@ -18,12 +18,12 @@ def table_path(root: str, name: str) -> str:
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Every row and column of one extract, typed by its declared schema."""
-    spec: TableSpec = SOURCES[name]
+    spec: TableSpec = EXTRACTS[name]
     return spark.read.schema(spec.schema).parquet(table_path(root, name))
 
 
 class Extracts:
-    """Lazy accessors for the eight extracts under one root folder."""
+    """Lazy accessors for the extracts under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -63,3 +63,13 @@ class Extracts:
     @property
     def movements(self) -> DataFrame:
         return self.table("inventory_movements")
+
+    @property
+    def order_stores(self) -> DataFrame:
+        """The store in which an order was placed: ``id`` (of the order), ``store_id``."""
+        return self.table("order_stores")
+
+    @property
+    def entries(self) -> DataFrame:
+        """The day each order line was entered: ``id`` (of the line), ``entered_on``."""
+        return self.table("order_item_entries")
