@@ -82,3 +82,24 @@ def product_balances(movements: DataFrame) -> DataFrame:
     """Stock on hand per product, summed over all stores (bookable movements only)."""
     return stock_on_hand(movements).groupBy("product_id").agg(
         F.sum("balance").cast("bigint").alias("balance"))
+
+
+def stock_age(movements: DataFrame) -> DataFrame:
+    """Units still on hand per product, store and day of receipt, and their age.
+
+    The oldest units leave first, so those on hand came in last: going back from the
+    newest day, each day's receipts count until the balance is used up.  A negative
+    receipt takes units out and a negative issue brings some in.  ``age_days`` runs to
+    the latest date of any movement.
+    """
+    moves = bookable(movements)
+    units_in = F.greatest(signed_stock(), F.lit(0))
+    daily = moves.groupBy("product_id", "store_id", F.col("movement_date").alias("received_date")).agg(
+        F.sum(units_in).alias("units_in"), F.sum(signed_stock()).alias("net"))
+    pair = Window.partitionBy("product_id", "store_id")
+    later = pair.orderBy(F.desc("received_date")).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.least("units_in", F.sum("net").over(pair) - F.coalesce(F.sum("units_in").over(later), F.lit(0)))
+    latest = movements.select(F.max("movement_date")).scalar()
+    return (daily.withColumn("units_left", left.cast("bigint")).where("units_left > 0")
+            .select("product_id", "store_id", "received_date", "units_left",
+                    F.datediff(latest, "received_date").alias("age_days")))

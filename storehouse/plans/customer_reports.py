@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from storehouse.functions.calendar import month_start
 from storehouse.operators.facts import order_line_summary
+from storehouse.operators.returns import order_counts, return_scores
 from storehouse.operators.sequence import sequence_within_groups
 from storehouse.plans.loads import distinct_lines
 from storehouse.schemas import REVENUE_SUM
@@ -174,3 +175,18 @@ def customer_segments(spark: SparkSession, source_root: str,
     for name, rule in reversed(SEGMENT_RULES):
         segment = F.when(F.expr(rule), F.lit(name)).otherwise(segment)
     return scored.withColumn("segment", segment)
+
+
+def customer_return_scores(spark: SparkSession, source_root: str, days: int = 90) -> DataFrame:
+    """Chance of each customer to order within ``days`` after the last order day, with a back-test.
+
+    ``backtest_score`` is the same estimate made ``days`` earlier from the orders known
+    then, and ``ordered_again`` tells whether the customer ordered since.
+    """
+    ex = Extracts(spark, source_root)
+    counts = order_counts(ex.orders, days)
+    known = counts.join(ex.customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    return (known.join(return_scores(counts, 0, "score"), "customer_id")
+            .join(return_scores(counts, 1, "backtest_score"), "customer_id", "left")
+            .select("customer_id", "score", "backtest_score",
+                    (F.col("orders_0") > F.col("orders_1")).alias("ordered_again")))

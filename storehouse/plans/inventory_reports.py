@@ -153,3 +153,32 @@ def stock_cover_days(spark: SparkSession, source_root: str,
     return joined.select(
         "id", balance.alias("balance"), rate.alias("daily_units"),
         F.when((balance > 0) & (rate > 0), balance.cast("double") / rate).alias("cover_days"))
+
+
+def stock_age(spark: SparkSession, source_root: str) -> DataFrame:
+    """Units on hand per product, store and day of receipt, and how long they have been there."""
+    return inventory.stock_age(distinct_movements(Extracts(spark, source_root)))
+
+
+def store_sell_through(spark: SparkSession, source_root: str) -> DataFrame:
+    """Units sold against units received per store and month, and their ratio.
+
+    A line is sold in the store where its order was placed.  Lines and receipts are
+    totalled apart and then added, so no store is joined to a store.
+    """
+    ex = Extracts(spark, source_root)
+    placed = (ex.orders.where("order_date IS NOT NULL").join(ex.order_stores.where("store_id IS NOT NULL"), "id")
+              .select(F.col("id").alias("order_id"), "store_id", month_start("order_date").alias("month")))
+    sold = (distinct_lines(ex).groupBy("order_id").agg(F.sum("quantity").alias("units_sold"))
+            .join(placed, "order_id").select("store_id", "month", "units_sold", F.lit(0).alias("units_received")))
+    received = inventory_receipts(ex).select("store_id", month_start("movement_date").alias("month"),
+                                             F.lit(0).alias("units_sold"), F.col("quantity").alias("units_received"))
+    totals = sold.unionByName(received).groupBy("store_id", "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("units_sold", "units_received")])
+    return totals.withColumn("sell_through", F.try_divide(F.col("units_sold").cast("double"), "units_received"))
+
+
+def inventory_receipts(ex: Extracts) -> DataFrame:
+    """Movements that brought goods into a store on a known day, each id once."""
+    return distinct_movements(ex).where(
+        (F.col("movement_type") == INBOUND) & F.col("store_id").isNotNull() & F.col("movement_date").isNotNull())

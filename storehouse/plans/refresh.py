@@ -50,13 +50,13 @@ DATED_TABLES = ("fact_sales",) + ROLLUPS
 REPORT_SCHEMA = "table string, row_count bigint, published boolean"
 
 
-def _dimension_rows(ex: Extracts, table: str, source: str) -> DataFrame:
+def dimension_rows(ex: Extracts, table: str, source: str) -> DataFrame:
     from storehouse.operators import dimensions
 
     return getattr(dimensions, table)(ex.table(source))
 
 
-def _rows_for(ex: Extracts, table: str, lines: DataFrame,
+def rows_for(ex: Extracts, table: str, lines: DataFrame,
               totals: DataFrame | None = None) -> DataFrame:
     builders = {
         "fact_sales": loads.fact_sales_rows,
@@ -101,12 +101,12 @@ def refresh_warehouse(spark: SparkSession, source_root: str,
     warehouse = warehouse_dir(spark, warehouse_root)
 
     def dimension(table, source):
-        return lambda: publish_table(_dimension_rows(ex, table, source), warehouse,
+        return lambda: publish_table(dimension_rows(ex, table, source), warehouse,
                                      schemas.WAREHOUSE[table], check_key=True)
 
     def rollup(table, lines, totals):
         def run():
-            rows = loads.number_rollup(table, _rows_for(ex, table, lines, totals))
+            rows = loads.number_rollup(table, rows_for(ex, table, lines, totals))
             result = publish_table(rows, warehouse, schemas.WAREHOUSE[table],
                                    check_key=_natural_key(table), sort_within=("date_id",))
             if table == "agg_frequent_customers":
@@ -121,7 +121,7 @@ def refresh_warehouse(spark: SparkSession, source_root: str,
                                            check_key=True))
         first.append(lambda: staged_inputs(ex, staging))
         *dims, (lines, totals) = run_concurrently(first)
-        fact = publish_table(_rows_for(ex, "fact_sales", lines, totals), warehouse,
+        fact = publish_table(rows_for(ex, "fact_sales", lines, totals), warehouse,
                              schemas.FACT_SALES, check_key=True, sort_within=("date_id",))
         rolled = run_concurrently([rollup(t, lines, totals) for t in ROLLUPS])
     report = [(r.table, r.row_count, r.published) for r in [*dims, fact, *rolled]]
@@ -168,11 +168,11 @@ def _refresh_range(spark, ex, warehouse, start, end, load_missing, lines, totals
     def refresh_table(table: str):
         spec = schemas.WAREHOUSE[table]
         if load_missing and current_version(spark, warehouse, table) is None:
-            publish_table(loads.number_rollup(table, _rows_for(ex, table, lines, totals)),
+            publish_table(loads.number_rollup(table, rows_for(ex, table, lines, totals)),
                           warehouse, spec, check_key=_natural_key(table))
         current = read_table(spark, warehouse, spec)
         kept = current.where(F.col("date_id").isNull() | ~in_range)
-        fresh = _rows_for(ex, table, lines, totals).where(in_range)
+        fresh = rows_for(ex, table, lines, totals).where(in_range)
         if "id" in spec.column_names and table != "fact_sales":
             # After the kept ids only, so a rerun gives the same rows the same ids.
             next_id = F.coalesce(kept.select(F.max("id")).scalar(), F.lit(0)) + 1

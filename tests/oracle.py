@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("suppliers", "products", "customers", "stores", "employees", "customer_orders",
-          "order_items", "inventory_movements")
+          "order_items", "inventory_movements", "order_stores", "order_item_entries")
 
 
 def _norm(value):

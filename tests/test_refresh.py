@@ -66,7 +66,7 @@ def test_range_refresh_replaces_only_the_range(spark, odd, warehouse, tmp_path):
             continue  # never published: its full load is refused
         after = read_table(spark, warehouse, schemas.WAREHOUSE[table])
         in_range = after.where(after.date_id.between(start, end))
-        full = refresh._rows_for(ex, table, lines_df)
+        full = refresh.rows_for(ex, table, lines_df)
         expected = full.where(full.date_id.between(start, end))
         cols = [c for c in expected.columns]
         assert sorted(spark_rows(in_range.select(*cols))[1], key=repr) == sorted(
