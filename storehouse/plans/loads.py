@@ -17,6 +17,7 @@ from storehouse import schemas
 from storehouse.operators import dimensions, facts, rollups, sales
 from storehouse.operators.lines import distinct_by_id
 from storehouse.session import warehouse_dir
+from storehouse.sinks.load_record import record_load
 from storehouse.sinks.publish import PublishResult, publish_table
 from storehouse.sources.extracts import Extracts
 
@@ -78,10 +79,33 @@ def number_rollup(table: str, rows: DataFrame, start=1) -> DataFrame:
     return rows
 
 
+def recorded(spark: SparkSession, warehouse: str, result: PublishResult) -> PublishResult:
+    """Report a load: its row count goes to the load record, and offending rows are published.
+
+    Keys that are NULL or repeated become ``<table>_refused_keys``, rows with a broken
+    reference ``<table>_unknown_<column>``.  A refused load counts as having written nothing.
+    """
+    written = result.row_count if result.published else 0
+    record_load(spark, warehouse, f"load_{result.table}", [(result.table, None, None, written)])
+    if not result.published:
+        keys = publish_table(result.key_violations, warehouse,
+                             table_like(f"{result.table}_refused_keys", result.key_violations))
+        log.warning("%s refused; %d offending keys", result.table, keys.row_count)
+    for column, broken in result.reference_violations.items():
+        rows = publish_table(broken, warehouse, table_like(f"{result.table}_unknown_{column}", broken))
+        log.warning("%s: %d rows with an unknown %s", result.table, rows.row_count, column)
+    return result
+
+
+def table_like(name: str, rows: DataFrame) -> schemas.TableSpec:
+    """A table without a key for rows as they are."""
+    return schemas.TableSpec(name, tuple((f.name, f.dataType) for f in rows.schema.fields), ())
+
+
 def _publish_dimension(spark, source_root, warehouse_root, spec, build, source) -> DataFrame:
     ex = Extracts(spark, source_root)
-    result = publish_table(build(ex.table(source)), warehouse_dir(spark, warehouse_root), spec)
-    return result.rows
+    warehouse = warehouse_dir(spark, warehouse_root)
+    return recorded(spark, warehouse, publish_table(build(ex.table(source)), warehouse, spec)).rows
 
 
 # --- dimensions -----------------------------------------------------------------
@@ -129,9 +153,9 @@ def build_dim_date(spark: SparkSession, source_root: str,
                    warehouse_root: str | None = None) -> DataFrame:
     """Publish dim_date: one row per day between the first and last order or movement."""
     ex = Extracts(spark, source_root)
-    result = publish_table(dim_date_rows(ex), warehouse_dir(spark, warehouse_root),
-                           schemas.DIM_DATE, check_key=True)
-    return result.rows
+    warehouse = warehouse_dir(spark, warehouse_root)
+    result = publish_table(dim_date_rows(ex), warehouse, schemas.DIM_DATE, check_key=True)
+    return recorded(spark, warehouse, result).rows
 
 
 # --- sales fact -------------------------------------------------------------------
@@ -145,8 +169,9 @@ def order_item_totals(spark: SparkSession, source_root: str) -> DataFrame:
 def publish_fact_sales(spark: SparkSession, source_root: str,
                        warehouse_root: str | None = None) -> PublishResult:
     ex = Extracts(spark, source_root)
-    return publish_table(fact_sales_rows(ex), warehouse_dir(spark, warehouse_root),
-                         schemas.FACT_SALES, sort_within=("date_id",))
+    warehouse = warehouse_dir(spark, warehouse_root)
+    return recorded(spark, warehouse, publish_table(fact_sales_rows(ex), warehouse, schemas.FACT_SALES,
+                                                    sort_within=("date_id",)))
 
 
 def load_fact_sales(spark: SparkSession, source_root: str,
@@ -182,12 +207,11 @@ def publish_rollup(spark: SparkSession, source_root: str, table: str,
         references = {"customer_id": ("customer_id", ex.customers, "id")}
     # Generated ids are unique by construction; only the product rollup has a
     # natural key to check.
-    result = publish_table(rows, warehouse_dir(spark, warehouse_root), spec,
+    warehouse = warehouse_dir(spark, warehouse_root)
+    result = publish_table(rows, warehouse, spec,
                            check_key=table == "agg_daily_sales_product", references=references,
                            sort_within=("date_id",))
-    for label, broken in result.reference_violations.items():
-        log.warning("%s: %d rows with a %s that names no customer", table, broken.count(), label)
-    return result
+    return recorded(spark, warehouse, result)
 
 
 def _ordered(rows: DataFrame) -> DataFrame:
@@ -197,11 +221,7 @@ def _ordered(rows: DataFrame) -> DataFrame:
 def load_agg_daily_sales_product(spark: SparkSession, source_root: str,
                                  warehouse_root: str | None = None) -> DataFrame:
     """Publish daily sales per product; refused (old table kept) if its key is NULL or repeated."""
-    result = publish_rollup(spark, source_root, "agg_daily_sales_product", warehouse_root)
-    if not result.published:
-        log.warning("agg_daily_sales_product refused; %d offending keys",
-                    result.key_violations.count())
-    return result.rows
+    return publish_rollup(spark, source_root, "agg_daily_sales_product", warehouse_root).rows
 
 
 def load_agg_daily_sales_channel(spark: SparkSession, source_root: str,

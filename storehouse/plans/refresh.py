@@ -11,10 +11,10 @@ table either at its previous or at its new version, and running again simply
 republishes the same rows.
 
 ``refresh_days`` replaces one inclusive range of order dates in the fact and
-the five rollups.  Each table's next version is its current rows outside the
-range plus the rows its full load gives inside the range; the date filter
-reaches the order scan, so only the range's orders are read in full.  New
-generated ids continue after the table's largest id.
+the five rollups.  Only the orders of the range and their lines are joined and
+written: each table gets one part that replaces these dates (``sinks.publish``), and
+its other files are not touched.  New generated ids continue after the largest id of
+the other parts, so running the same range again gives the same rows the same ids.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ from storehouse.plans import loads
 from storehouse.plans.concurrent import run_concurrently
 from storehouse.operators.facts import order_item_totals
 from storehouse.session import warehouse_dir
-from storehouse.sinks.publish import current_version, publish_table, read_table
+from storehouse.sinks.load_record import record_load
+from storehouse.sinks.publish import (REPLACED, Version, compact_table, current_version, publish_table,
+                                      replace_dates, table_parts)
 from storehouse.sinks.staging import Staging
 from storehouse.sources.extracts import Extracts
 
@@ -47,6 +49,8 @@ DIMENSIONS = (
 ROLLUPS = ("agg_daily_sales_product", "agg_daily_sales_channel", "agg_daily_sales_category",
            "agg_sales_country_channel", "agg_frequent_customers")
 DATED_TABLES = ("fact_sales",) + ROLLUPS
+#: Ids of so many orders, some 50 MB, are sent to every executor at most.
+MOST_BROADCAST_ORDERS = 2_000_000
 REPORT_SCHEMA = "table string, row_count bigint, published boolean"
 
 
@@ -125,6 +129,8 @@ def refresh_warehouse(spark: SparkSession, source_root: str,
                              schemas.FACT_SALES, check_key=True, sort_within=("date_id",))
         rolled = run_concurrently([rollup(t, lines, totals) for t in ROLLUPS])
     report = [(r.table, r.row_count, r.published) for r in [*dims, fact, *rolled]]
+    record_load(spark, warehouse, "refresh_warehouse",
+                [(table, None, None, rows if published else 0) for table, rows, published in report])
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -155,33 +161,53 @@ def refresh_days(spark: SparkSession, source_root: str, start: dt.date | None =
     warehouse = warehouse_dir(spark, warehouse_root)
     if start is None or end is None:
         start, end = last_month_of_orders(ex)
+    missing = [t for t in DATED_TABLES if current_version(spark, warehouse, t) is None]
     with Staging(spark) as staging:
-        report = _refresh_range(spark, ex, warehouse, start, end, load_missing,
-                                *staged_inputs(ex, staging))
+        if load_missing and missing:
+            whole = staged_inputs(ex, staging)
+            run_concurrently([lambda t=t: _load_whole(ex, warehouse, t, *whole) for t in missing])
+        lines = staging.stage(loads.distinct_by_id(lines_of_days(ex, start, end)), "lines-of-days")
+        totals = staging.stage(order_item_totals(lines), "totals-of-days")
+        report = run_concurrently([lambda t=t: _refresh_table(ex, warehouse, t, start, end, lines, totals)
+                                   for t in DATED_TABLES])
+    record_load(spark, warehouse, "refresh_days", [(table, None, None, rows) for table, rows in report])
     return spark.createDataFrame(report, "table string, row_count bigint")
 
 
-def _refresh_range(spark, ex, warehouse, start, end, load_missing, lines, totals):
-    """Refresh the six dated tables concurrently; they do not depend on each other."""
-    in_range = F.col("date_id").between(F.lit(start), F.lit(end))
-
-    def refresh_table(table: str):
-        spec = schemas.WAREHOUSE[table]
-        if load_missing and current_version(spark, warehouse, table) is None:
-            publish_table(loads.number_rollup(table, rows_for(ex, table, lines, totals)),
-                          warehouse, spec, check_key=_natural_key(table))
-        current = read_table(spark, warehouse, spec)
-        kept = current.where(F.col("date_id").isNull() | ~in_range)
-        fresh = rows_for(ex, table, lines, totals).where(in_range)
-        if "id" in spec.column_names and table != "fact_sales":
-            # After the kept ids only, so a rerun gives the same rows the same ids.
-            next_id = F.coalesce(kept.select(F.max("id")).scalar(), F.lit(0)) + 1
-            fresh = loads.number_rollup(table, fresh, start=next_id)
-        result = publish_table(kept.unionByName(fresh.select(*spec.column_names)), warehouse,
-                               spec, sort_within=("date_id",))
-        dated = result.rows.where(in_range).count()
-        log.info("%s: %d rows dated %s..%s (published=%s)", table, dated, start, end,
-                 result.published)
-        return table, dated
-
-    return run_concurrently([lambda t=t: refresh_table(t) for t in DATED_TABLES])
+def lines_of_days(ex: Extracts, start: dt.date, end: dt.date) -> DataFrame:
+    """Order lines, copies included, of the orders dated ``start``..``end``.
+
+    Lines have no date.  They are matched with the ids of the range's orders before
+    anything is shuffled, as long as these ids fit into every executor; for a longer
+    range Spark joins the two sides by order.
+    """
+    ids = ex.orders.where(F.col("order_date").between(start, end)).select(F.col("id").alias("order_id"))
+    if ids.count() <= MOST_BROADCAST_ORDERS:
+        ids = F.broadcast(ids)
+    return ex.items.join(ids, "order_id", "left_semi").select(*schemas.ORDER_ITEMS.column_names)
+
+
+def _load_whole(ex, warehouse, table, lines, totals) -> None:
+    publish_table(loads.number_rollup(table, rows_for(ex, table, lines, totals)), warehouse,
+                  schemas.WAREHOUSE[table], check_key=_natural_key(table), sort_within=("date_id",))
+
+
+def _refresh_table(ex, warehouse, table, start, end, lines, totals) -> tuple[str, int]:
+    """Replace the range's rows of one table; the tables do not depend on each other."""
+    spec = schemas.WAREHOUSE[table]
+    fresh = rows_for(ex, table, lines, totals).where(F.col("date_id").between(start, end))
+    if not _natural_key(table):
+        fresh = loads.number_rollup(table, fresh, start=_next_id(ex.spark, warehouse, table, start, end))
+    result = replace_dates(fresh, warehouse, spec, "date_id", start, end)
+    compact_table(ex.spark, warehouse, spec, sort_within=("date_id",))
+    return table, result.row_count
+
+
+def _next_id(spark: SparkSession, warehouse: str, table: str, start: dt.date, end: dt.date) -> int:
+    """One more than the largest id in the parts that a refresh of the range leaves in place."""
+    coming = Version("", REPLACED, ("date_id", start.isoformat(), end.isoformat()))
+    kept = [v.path for v in table_parts(spark, warehouse, table) if not coming.covers(v)]
+    if not kept:
+        return 1
+    ids = spark.read.schema(schemas.WAREHOUSE[table].schema).parquet(*kept)
+    return (ids.agg(F.max("id")).first()[0] or 0) + 1

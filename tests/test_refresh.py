@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
@@ -12,7 +13,8 @@ import pyarrow.parquet as pq
 
 from storehouse import schemas
 from storehouse.plans import loads, refresh
-from storehouse.sinks.publish import read_table
+from storehouse.sinks.load_record import read_load_record
+from storehouse.sinks.publish import read_table, table_parts
 from storehouse.sources.extracts import Extracts
 from tests.oracle import spark_rows
 
@@ -80,3 +82,42 @@ def test_range_refresh_replaces_only_the_range(spark, odd, warehouse, tmp_path):
         if "id" in after.columns and table != "fact_sales":
             ids = [r[0] for r in spark_rows(after.select("id"))[1]]
             assert len(ids) == len(set(ids))
+
+
+def test_a_range_touches_only_its_own_lines_and_files(spark, odd, warehouse):
+    start, end = dt.date(2025, 12, 1), dt.date(2025, 12, 31)
+    ex = Extracts(spark, odd)
+    orders = pd.read_parquet(f"{odd}/customer_orders.parquet").dropna(subset="order_date")
+    wanted = set(orders[(orders.order_date >= start) & (orders.order_date <= end)].id)
+    lines = refresh.lines_of_days(ex, start, end)
+    assert {r.order_id for r in lines.collect()} <= wanted
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+    refresh.refresh_warehouse(spark, odd, warehouse)
+    stored = {f: f.stat().st_mtime_ns for f in Path(warehouse).rglob("*.parquet")}
+    whole = []
+    for _ in range(2):
+        refresh.refresh_days(spark, odd, start, end, warehouse)
+        # Whole tables, ids included, are the same after a rerun.
+        whole.append({t: table_rows(spark, warehouse, t) for t in refresh.DATED_TABLES})
+    assert whole[0] == whole[1]
+    assert {f: f.stat().st_mtime_ns for f in stored} == stored
+    for table in refresh.DATED_TABLES:
+        newest = table_parts(spark, warehouse, table)[-1]
+        days = spark.read.parquet(newest.path).select("date_id").distinct().collect()
+        assert days and all(start <= r.date_id <= end for r in days)
+        assert len(table_parts(spark, warehouse, table)) <= 2
+
+
+def test_offending_rows_of_a_load_are_kept(spark, odd, warehouse):
+    loads.load_agg_daily_sales_product(spark, odd, warehouse)
+    keys = spark.read.parquet(f"{warehouse}/agg_daily_sales_product_refused_keys/*").collect()
+    assert keys and all(r.date_id is None or r.product_id is None or r.row_count > 1 for r in keys)
+    rollup = loads.load_agg_frequent_customers(spark, odd, warehouse)
+    customers = set(pd.read_parquet(f"{odd}/customers.parquet").id)
+    unknown = spark.read.parquet(f"{warehouse}/agg_frequent_customers_unknown_customer_id/*").collect()
+    assert {r.id for r in unknown} == {r.id for r in rollup.collect()
+                                       if r.customer_id is not None and r.customer_id not in customers}
+    written = {r["table"]: r.rows_written for r in read_load_record(spark, warehouse).collect()}
+    assert written == {"agg_daily_sales_product": 0, "agg_frequent_customers": rollup.count()}
