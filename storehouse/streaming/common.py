@@ -3,10 +3,11 @@
 Each streaming job keeps its checkpoint and its result table under
 ``<shared>/storehouse/streams/<job>/<source digest>/``: the checkpoint records
 which extract files were consumed and the aggregation state, so a restart
-resumes exactly where the last committed micro-batch ended.  The result table
-is updated by ``foreachBatch`` with an upsert that publishes a new version
-(``sinks.publish``): replaying a micro-batch after a failure writes the same
-rows again, so the sink is idempotent.
+resumes exactly where the last committed micro-batch ended.  Each micro-batch
+stores only the rows that it changes, as a part of the result table named by the
+batch's number (``sinks.publish``).  A batch replayed after a failure writes a part
+of the same name, and only the last one counts.  Once a run has ended and none of its
+batches can be replayed, a table of many parts is written as one.
 
 Line and movement copies are dropped with streaming de-duplication on the id,
 whose state holds every id seen; on large streams run it with the RocksDB
@@ -17,16 +18,13 @@ state on local disk and checkpoints it to the shared folder.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from storehouse.operators.merge import upsert
-from storehouse.schemas import SOURCES, TableSpec
+from storehouse.schemas import EXTRACTS, TableSpec
 from storehouse.session import shared_dir
-from storehouse.sinks.publish import publish_table, read_table
+from storehouse.sinks.publish import upsert_part
 from storehouse.sources.extracts import table_path
 
 
@@ -45,7 +43,7 @@ def read_stream(spark: SparkSession, root: str, name: str,
     single file (then the folder holding it is watched for that file name).
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(SOURCES[name].schema)
+    reader = spark.readStream.schema(EXTRACTS[name].schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
@@ -68,14 +66,11 @@ def stream_paths(spark: SparkSession, job: str, source_root: str,
     return StreamPaths(f"{base}/{job}/{digest}/checkpoint", f"{base}/{job}/{digest}/tables")
 
 
-def upsert_sink(tables: str, spec: TableSpec, keys: Sequence[str]):
-    """A ``foreachBatch`` function that upserts each micro-batch into ``spec``'s table."""
+def upsert_sink(tables: str, spec: TableSpec):
+    """A ``foreachBatch`` function that stores each micro-batch's rows by the table's key."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_table(spark, tables, spec)
-        changes = batch.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
-        publish_table(upsert(current, changes, keys), tables, spec)
+        upsert_part(batch, tables, spec, str(batch_id))
 
     return write
 

@@ -15,7 +15,8 @@ from storehouse import schemas
 from storehouse.functions.measures import signed_stock
 from storehouse.operators.inventory import bookable
 from storehouse.schemas import _spec
-from storehouse.sinks.publish import publish_table, read_table
+from storehouse.operators.lines import left_join_spreading_nulls
+from storehouse.sinks.publish import append_table, compact_table, publish_table, read_table, table_parts, upsert_part
 from storehouse.sources.extracts import Extracts
 from storehouse.streaming.common import (read_stream, run_to_completion, stream_paths,
                                          upsert_sink)
@@ -30,30 +31,56 @@ ORDER_TOTALS = _spec(
     [("order_id", schemas.BIGINT), ("quantity", schemas.BIGINT),
      ("total", schemas.MONEY_SUM)],
     key=("order_id",))
+#: What each micro-batch adds to the totals per day and product.
+DAILY_SALES_CHANGES = _spec("daily_sales_changes", schemas.AGG_DAILY_SALES_PRODUCT.columns, key=())
+#: Lines that came before their order; their date is looked up whenever the totals are read.
+WAITING_LINES = _spec("waiting_lines", schemas.ORDER_ITEMS.columns, key=())
+#: A result of more parts is written as one after a run.
+MOST_PARTS = 10
 DEFAULT_LATENESS = "30 days"
 
 
-def _dated_lines(spark: SparkSession, source_root: str, max_files_per_trigger=None) -> DataFrame:
-    """Streamed lines, one per id, with the order date of their order (a static table)."""
-    lines = read_stream(spark, source_root, "order_items", max_files_per_trigger)
-    orders = Extracts(spark, source_root).orders.select(F.col("id").alias("order_id"),
-                                                        "order_date")
-    return lines.dropDuplicates(["id"]).join(orders, "order_id", "left")
+def _compact(spark: SparkSession, tables: str, *specs) -> None:
+    for spec in specs:
+        compact_table(spark, tables, spec, MOST_PARTS)
+
+
+def _order_dates(spark: SparkSession, source_root: str) -> DataFrame:
+    return Extracts(spark, source_root).orders.select(
+        F.col("id").alias("order_id"), F.col("order_date").alias("date_id"), F.lit(True).alias("known"))
+
+
+def _daily_totals(lines: DataFrame, quantity: str = "quantity", price: str = "unit_price") -> DataFrame:
+    return lines.groupBy("date_id", "product_id").agg(
+        F.sum(quantity).alias("total_quantity"), F.sum(price).cast(schemas.MONEY_SUM).alias("total_sales"))
 
 
 def streaming_daily_sales_by_product(spark: SparkSession, source_root: str,
                                      state_root: str | None = None,
                                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily quantity and summed line price per product, kept current as lines arrive."""
+    """Daily quantity and summed line price per product, kept current as lines arrive.
+
+    A micro-batch stores the sums of its own new lines.  Lines whose order is not known
+    yet are stored as they are: they count under no date until their order appears.
+    """
     paths = stream_paths(spark, "daily_sales_by_product", source_root, state_root)
-    spec = schemas.AGG_DAILY_SALES_PRODUCT
-    totals = _dated_lines(spark, source_root, max_files_per_trigger).groupBy(
-        F.col("order_date").alias("date_id"), "product_id").agg(
-        F.sum("quantity").alias("total_quantity"), F.sum("unit_price").alias("total_sales"))
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        upsert_sink(paths.tables, spec, spec.key))
-    run_to_completion(writer, paths.checkpoint)
-    return read_table(spark, paths.tables, spec)
+    lines = read_stream(spark, source_root, "order_items", max_files_per_trigger)
+    orders = _order_dates(spark, source_root)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        dated = left_join_spreading_nulls(batch, orders, "order_id").persist()
+        waits = F.col("known").isNull() & F.col("order_id").isNotNull()
+        append_table(_daily_totals(dated.where(~waits)), paths.tables, DAILY_SALES_CHANGES, label=str(batch_id))
+        append_table(dated.where(waits), paths.tables, WAITING_LINES, label=str(batch_id))
+        dated.unpersist()
+
+    run_to_completion(lines.dropDuplicates(["id"]).writeStream.foreachBatch(store), paths.checkpoint)
+    _compact(spark, paths.tables, WAITING_LINES)
+    changes = _daily_totals(read_table(spark, paths.tables, DAILY_SALES_CHANGES), "total_quantity", "total_sales")
+    if len(table_parts(spark, paths.tables, DAILY_SALES_CHANGES.name)) > MOST_PARTS:
+        changes = publish_table(changes, paths.tables, DAILY_SALES_CHANGES).rows
+    waiting = read_table(spark, paths.tables, WAITING_LINES).join(orders, "order_id", "left")
+    return _daily_totals(changes.unionByName(_daily_totals(waiting)), "total_quantity", "total_sales")
 
 
 def streaming_inventory_balance(spark: SparkSession, source_root: str,
@@ -69,8 +96,9 @@ def streaming_inventory_balance(spark: SparkSession, source_root: str,
         F.coalesce(F.sum(signed_stock()), F.lit(0)).alias("balance"),
         F.max("movement_date").alias("last_movement_date"))
     writer = balances.writeStream.outputMode("update").foreachBatch(
-        upsert_sink(paths.tables, STOCK_ON_HAND, STOCK_ON_HAND.key))
+        upsert_sink(paths.tables, STOCK_ON_HAND))
     run_to_completion(writer, paths.checkpoint)
+    _compact(spark, paths.tables, STOCK_ON_HAND)
     return read_table(spark, paths.tables, STOCK_ON_HAND)
 
 
@@ -79,26 +107,36 @@ def streaming_fact_sales(spark: SparkSession, source_root: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The order-grain sales fact, kept current as order lines arrive.
 
-    Each micro-batch upserts the line totals of the orders it touched, at order
-    grain.  Totals of lines whose order is not (yet) among the orders are kept
-    too, so the order's fact row picks them up once the order appears.  After
-    the stream is consumed the fact (orders joined to the stored totals) is
-    published.
+    Each micro-batch stores the totals and the fact rows of the orders it touches.
+    Totals of lines whose order is not known yet wait among the stored totals.  A run
+    starts with the orders that are new or changed since the last one, and gives them
+    the totals stored so far.
     """
     paths = stream_paths(spark, "fact_sales", source_root, state_root)
     lines = read_stream(spark, source_root, "order_items", max_files_per_trigger)
-    totals = lines.dropDuplicates(["id"]).groupBy("order_id").agg(
-        F.sum("quantity").alias("quantity"), F.sum("unit_price").alias("total"))
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        upsert_sink(paths.tables, ORDER_TOTALS, ORDER_TOTALS.key))
-    run_to_completion(writer, paths.checkpoint)
+    orders = Extracts(spark, source_root).orders.select(
+        "id", F.col("order_date").alias("date_id"), "customer_id", "sales_channel")
+
+    def facts(headers: DataFrame, totals: DataFrame, how: str) -> DataFrame:
+        return headers.join(totals.withColumnRenamed("order_id", "id"), "id", how)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.persist()
+        upsert_part(touched, paths.tables, ORDER_TOTALS, str(batch_id))
+        upsert_part(facts(orders, touched, "inner"), paths.tables, schemas.FACT_SALES, str(batch_id))
+        touched.unpersist()
 
-    stored = read_table(spark, paths.tables, ORDER_TOTALS).where(F.col("order_id").isNotNull())
-    orders = Extracts(spark, source_root).orders
-    fact = orders.join(stored, orders["id"] == stored["order_id"], "left").select(
-        orders["id"], orders["order_date"].alias("date_id"), orders["customer_id"],
-        orders["sales_channel"], stored["quantity"], stored["total"])
-    return publish_table(fact, paths.tables, schemas.FACT_SALES, check_key=True).rows
+    stored = read_table(spark, paths.tables, schemas.FACT_SALES)
+    same = F.struct(*[orders[c] for c in orders.columns]).eqNullSafe(F.struct(*[stored[c] for c in orders.columns]))
+    changed = orders.join(stored, (orders["id"] == stored["id"]) & same, "left_anti")
+    totals = read_table(spark, paths.tables, ORDER_TOTALS)
+    upsert_part(facts(changed, totals, "left"), paths.tables, schemas.FACT_SALES)
+
+    sums = lines.dropDuplicates(["id"]).groupBy("order_id").agg(
+        F.sum("quantity").alias("quantity"), F.sum("unit_price").alias("total"))
+    run_to_completion(sums.writeStream.outputMode("update").foreachBatch(store), paths.checkpoint)
+    _compact(spark, paths.tables, ORDER_TOTALS, schemas.FACT_SALES)
+    return read_table(spark, paths.tables, schemas.FACT_SALES)
 
 
 def streaming_sales_with_watermark(spark: SparkSession, source_root: str,
@@ -127,6 +165,7 @@ def streaming_sales_with_watermark(spark: SparkSession, source_root: str,
     out = daily.select(F.col("event_time").cast("date").alias("date_id"), "product_id",
                        "total_quantity", "total_sales")
     writer = out.writeStream.outputMode("update").foreachBatch(
-        upsert_sink(paths.tables, spec, spec.key))
+        upsert_sink(paths.tables, spec))
     run_to_completion(writer, paths.checkpoint)
+    _compact(spark, paths.tables, spec)
     return read_table(spark, paths.tables, spec)

@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from storehouse.plans import reference_sql
+from storehouse.plans import loads, reference_sql
+from storehouse.sources.extracts import Extracts
 from storehouse.streaming import jobs
 from tests.oracle import assert_same_rows, spark_rows
 
@@ -104,3 +105,24 @@ def test_fact_keeps_lines_until_their_order_appears(spark, odd, stream_root, tmp
         unique[row["id"]] = row
     expected_quantity = sum(r["quantity"] for r in unique.values() if r["quantity"] is not None)
     assert second[late_id]["quantity"] == expected_quantity
+
+
+def test_results_are_right_after_each_batch_and_grow_by_changes(spark, odd, stream_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "MOST_PARTS", 5)
+    orders = pq.read_table(f"{odd}/customer_orders.parquet")
+    folder, chunks = split_extract(odd, stream_root, "order_items", 3)
+    state = str(tmp_path / "state")
+    known = [orders.slice(0, orders.num_rows // 2), orders, orders]
+    for i, (headers, lines) in enumerate(zip(known, chunks)):
+        # Half of the orders appear only after some of their lines.
+        pq.write_table(headers, stream_root / "customer_orders.parquet")
+        feed(folder, lines, i)
+        ex = Extracts(spark, str(stream_root))
+        fact = jobs.streaming_fact_sales(spark, str(stream_root), state_root=state)
+        assert_same_rows(spark_rows(fact), spark_rows(loads.fact_sales_rows(ex)))
+        daily = jobs.streaming_daily_sales_by_product(spark, str(stream_root), state_root=state)
+        assert_same_rows(spark_rows(daily), spark_rows(loads.agg_daily_sales_product_rows(ex)))
+    totals = next((tmp_path / "state" / "fact_sales").glob("*/tables/order_item_totals"))
+    sizes = [spark.read.parquet(str(v)).count() for v in sorted(totals.iterdir())]
+    whole = len({i for i in pq.read_table(f"{odd}/order_items.parquet")["order_id"].to_pylist()})
+    assert len(sizes) == 3 and all(size < whole for size in sizes)
