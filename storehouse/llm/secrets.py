@@ -26,11 +26,14 @@ RANDOM = {
     "random_base64": (r"[A-Za-z0-9+/_=-]{24,}", 3.9),
 }
 WINDOW = 20
+#: A long candidate is read in pieces; finding a place in a string takes time with its length.
+PIECE = 64
 #: Candidates that are no secrets: no digit or no letter at all, placeholders,
 #: and words joined by dashes, underscores or slashes, as in paths and names.
 ALLOWED = (r"^[^0-9]+$", r"^[^A-Za-z]+$",
            r"(?i)example|sample|placeholder|changeme|dummy|redacted|x{6}|0{8}|123456789",
-           r"^(?:[A-Za-z]+|[0-9]+)(?:[-_/+=]+(?:[A-Za-z]+|[0-9]+))+$")
+           # Possessive, so that a path of any length needs no deep recursion.
+           r"^(?:[A-Za-z]++|[0-9]++)(?:[-_/+=]++(?:[A-Za-z]++|[0-9]++))++$")
 
 SPAN = "struct<start:int,place:int,kind:string,end:int>"
 KINDS = [*KNOWN, *RANDOM]
@@ -77,6 +80,36 @@ def _weight(count: Column) -> Column:
 def random_part(value: Column, bits: float, window: int = WINDOW) -> Column:
     """First and last character of the windows whose entropy reaches ``bits``; null if none does.
 
+    Each piece of the value is read together with the characters before it that
+    share a window with it, from the front up to the first window found and from the
+    end back to the last.
+    """
+    nothing = F.lit(None).cast("int")
+
+    def whole(pieces: Column) -> Column:
+        def end(i: Column, side: str) -> Column:
+            before = F.when(i > 0, F.substring(F.get(pieces, i - 1), 1 - window, window - 1)).otherwise(F.lit(""))
+            offset = F.when(i > 0, i * PIECE - window + 1).otherwise(F.lit(0))
+            part = F.concat(before, F.get(pieces, i))
+            # So many bits need so many different characters; most dull text ends here.
+            varied = F.size(F.array_distinct(F.split(part, ""))) >= 2 ** bits
+            return F.when(varied, offset + _random_part(part, bits, window)[side])
+
+        def search(order: Column, side: str) -> Column:
+            return F.aggregate(order, nothing, lambda done, i: F.when(done.isNotNull(), done).otherwise(end(i, side)))
+
+        last = F.size(pieces) - 1
+        first = search(F.sequence(F.lit(0), last), "first")
+        return F.get(F.transform(F.array(first), lambda found: F.struct(found.alias("first"), F.when(
+            found.isNotNull(), search(F.sequence(last, F.lit(0), F.lit(-1)), "last")).alias("last"))), F.lit(0))
+
+    pieces = F.regexp_extract_all(value, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.get(F.transform(F.array(pieces), whole), F.lit(0))
+
+
+def _random_part(value: Column, bits: float, window: int) -> Column:
+    """``random_part`` of a short value.
+
     The entropy of a window of w characters is log2(w) - sum(n log2 n) / w over its
     character counts n.  Moving on by one character changes the sum by what the
     leaving and the entering character contribute, so no window is counted anew.
