@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storehouse.llm import words
@@ -23,6 +23,8 @@ PRIOR_COUNT = 20.0
 #: Neutral n-grams added to every text, so a few words alone condemn none.
 PRIOR_LENGTH = 20
 LOWEST_SCORE = -0.08
+#: Size of the table that tells likely trusted documents, 1 MB.
+FILTER_WORDS = 1 << 17
 
 REPEAT_WORDS = 8
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -44,37 +46,55 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     Counts cover every document.  ``trusted`` has the ids of trusted documents; a
     null among them stands for none.
     """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    ids = trusted.select(F.col(id_col).alias("id")).filter("id IS NOT NULL").distinct()
+    # Only texts move that are likely trusted, and they move whatever the number of ids.
+    of_trusted = texts.filter(_likely_among(ids)).join(ids.hint("merge"), "id")
+    everything, good = _bucket_counts(texts), _bucket_counts(of_trusted)
+    ratios = np.zeros(1 << BUCKET_BITS)
+    if good.any():
+        expected = everything * (good.sum() / everything.sum())
+        ratios = np.log((good + PRIOR_COUNT) / (expected + PRIOR_COUNT))
+    return ratios
+
+
+def _bucket_counts(texts: DataFrame) -> np.ndarray:
+    """How often each bucket occurs in all ``text``."""
     size = 1 << BUCKET_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, size), np.int64)
+        counts = np.zeros(size, np.int64)
         for batch in batches:
-            of_trusted = batch.column(0).to_pylist()
-            for piece in words.pieces(batch.column(1), letters=words.EXACT):
-                for row, hashes in piece.documents():
-                    found = np.bincount(ngram_buckets(hashes), minlength=size) \
-                        if len(hashes) > size else None
-                    if found is None:
-                        np.add.at(counts[0], buckets := ngram_buckets(hashes), 1)
-                        if of_trusted[row]:
-                            np.add.at(counts[1], buckets, 1)
+            for piece in words.pieces(batch.column(0), letters=words.EXACT):
+                for _, hashes in piece.documents():
+                    if len(hashes) > size:
+                        counts += np.bincount(ngram_buckets(hashes), minlength=size)
                     else:
-                        counts[0] += found
-                        counts[1] += found * of_trusted[row]
-        used = np.flatnonzero(counts[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0, used]),
-                                          pa.array(counts[1, used])], ["bucket", "n", "n_trusted"])
-
-    ids = trusted.select(F.col(id_col).alias("id")).distinct().withColumn("trusted", F.lit(True))
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).join(ids, "id", "left")
-            .select(F.coalesce("trusted", F.lit(False)), "text")
-            .mapInArrow(count, "bucket long, n long, n_trusted long")
-            .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("t")).toPandas())
-    ratios = np.zeros(size)
-    if len(rows) and rows["t"].sum():
-        expected = rows["n"] * (rows["t"].sum() / rows["n"].sum())
-        ratios[rows["bucket"]] = np.log((rows["t"] + PRIOR_COUNT) / (expected + PRIOR_COUNT))
-    return ratios
+                        np.add.at(counts, ngram_buckets(hashes), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+
+    rows = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    found = rows.toPandas()
+    counts = np.zeros(size, np.int64)
+    counts[found["bucket"].astype(np.int64)] = found["n"]
+    return counts
+
+
+def _likely_among(ids: DataFrame) -> Column:
+    """Whether ``id`` may be one of ``ids``: true for all of them and for few others.
+
+    The test looks up one bit in a table of ``FILTER_WORDS`` numbers.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(64 * FILTER_WORDS))
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    words_set = (ids.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("word"))
+                 .agg(F.bit_or(bit).alias("bits")))
+    table = (ids.sparkSession.range(FILTER_WORDS).join(words_set, F.col("id") == F.col("word"), "left")
+             .agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("table"))
+             .select("table.bits").scalar())
+    chosen = F.get(table, F.floor(place / 64).cast("int"))
+    return F.getbit(chosen, (place % 64).cast("int")) == 1
 
 
 def repeated_words(hashes: np.ndarray, window: int = REPEAT_WORDS) -> int:
