@@ -203,10 +203,17 @@ def _encoded(docs: DataFrame, tokenizer: str, id_col: str, text_col: str) -> Dat
         known = WordIds.of(tokenizer)
         width = np.uint16 if known.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         for batch in batches:
-            ids = [i.astype(width).tobytes() for _, i in known.encode(batch.column(1))]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // np.dtype(width).itemsize
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(ids, pa.binary())],
-                                             ["doc_id", "n_tokens", "ids"])
+            first, ids, held = 0, [], 0
+            for row, found in known.encode(batch.column(1)):
+                ids.append(found.astype(width).tobytes())
+                held += len(ids[-1])
+                # A batch may hold a lot of text; its ids leave in small portions.
+                if held >= TEXT_BYTES or row + 1 == batch.num_rows:
+                    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // np.dtype(width).itemsize
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(first, len(ids)), pa.array(sizes), pa.array(ids, pa.binary())],
+                        ["doc_id", "n_tokens", "ids"])
+                    first, ids, held = row + 1, [], 0
 
     return (docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
             .mapInArrow(run, "doc_id long, n_tokens long, ids binary"))
