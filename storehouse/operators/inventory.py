@@ -103,3 +103,26 @@ def stock_age(movements: DataFrame) -> DataFrame:
     return (daily.withColumn("units_left", left.cast("bigint")).where("units_left > 0")
             .select("product_id", "store_id", "received_date", "units_left",
                     F.datediff(latest, "received_date").alias("age_days")))
+
+
+def stock_transfers(positions: DataFrame) -> DataFrame:
+    """Which store sends how many units of a product to which other store.
+
+    ``positions`` has one row per ``product_id, store_id`` with ``stock`` and ``demand``.
+    The stores with most to spare serve those that lack most, unit by unit; of equal
+    stores the lower id comes first.  Both lists are laid end to end as ranges of unit
+    numbers, and their ends cut each other, so no store is joined to a store.
+    """
+    spare = F.col("stock") - F.col("demand")
+    ranked = Window.partitionBy("product_id", F.signum("spare")).orderBy(F.desc(F.abs("spare")), "store_id")
+    ends = positions.withColumn("spare", spare).where("spare != 0").select(
+        "product_id", F.sum(F.abs("spare")).over(ranked.rowsBetween(Window.unboundedPreceding, 0)).alias("last_unit"),
+        F.when(F.col("spare") > 0, F.col("store_id")).alias("giver"),
+        F.when(F.col("spare") < 0, F.col("store_id")).alias("taker"))
+    by_unit = Window.partitionBy("product_id").orderBy("last_unit")
+    onwards = by_unit.rowsBetween(0, Window.unboundedFollowing)
+    return ends.groupBy("product_id", "last_unit").agg(F.max("giver").alias("giver"), F.max("taker").alias("taker")).select(
+        "product_id", F.first("giver", ignorenulls=True).over(onwards).alias("from_store_id"),
+        F.first("taker", ignorenulls=True).over(onwards).alias("to_store_id"),
+        (F.col("last_unit") - F.lag("last_unit", 1, 0).over(by_unit)).cast("bigint").alias("units")).where(
+        "from_store_id IS NOT NULL AND to_store_id IS NOT NULL")

@@ -14,6 +14,7 @@ from storehouse.sources.extracts import Extracts
 
 SLOW_MOVING_DAYS = 90
 COVER_WINDOW_DAYS = 28
+DEMAND_DAYS = 90
 
 
 def distinct_movements(ex: Extracts) -> DataFrame:
@@ -182,3 +183,24 @@ def inventory_receipts(ex: Extracts) -> DataFrame:
     """Movements that brought goods into a store on a known day, each id once."""
     return distinct_movements(ex).where(
         (F.col("movement_type") == INBOUND) & F.col("store_id").isNotNull() & F.col("movement_date").isNotNull())
+
+
+def stock_transfers(spark: SparkSession, source_root: str, days: int = DEMAND_DAYS) -> DataFrame:
+    """Units to send per product from stores with a surplus to stores that run short.
+
+    A store needs what it sold in the last ``days`` days of order history.  Negative
+    stock and negative sales count as none.
+    """
+    ex = Extracts(spark, source_root)
+    latest = ex.orders.select(F.max("order_date")).scalar()
+    recent = (ex.orders.where(F.col("order_date") > F.date_sub(latest, days)).join(ex.order_stores, "id")
+              .select(F.col("id").alias("order_id"), "store_id"))
+    demand = distinct_lines(ex).join(recent, "order_id").groupBy("product_id", "store_id").agg(
+        F.sum("quantity").alias("demand"))
+    stock = inventory.stock_on_hand(distinct_movements(ex))
+    both = stock.select("product_id", "store_id", F.col("balance").alias("stock"), F.lit(0).alias("demand")).unionByName(
+        demand.withColumn("stock", F.lit(0)))
+    positions = both.where("product_id IS NOT NULL").groupBy("product_id", "store_id").agg(
+        *[F.greatest(F.sum(c), F.lit(0)).alias(c) for c in ("stock", "demand")])
+    known = ex.stores.select(F.col("id").alias("store_id"))
+    return inventory.stock_transfers(positions.join(known, "store_id", "left_semi"))

@@ -14,7 +14,8 @@ from storehouse.plans import customer_reports, inventory_reports, late_lines, re
 from tests.oracle import assert_same_rows, spark_rows
 
 JOBS = {"stock_age": inventory_reports.stock_age, "store_sell_through": inventory_reports.store_sell_through,
-        "late_line_arrivals": late_lines.late_line_arrivals}
+        "late_line_arrivals": late_lines.late_line_arrivals, "late_revenue_outlook": late_lines.late_revenue_outlook,
+        "stock_transfers": inventory_reports.stock_transfers}
 
 
 @pytest.mark.parametrize("name", JOBS)
