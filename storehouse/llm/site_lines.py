@@ -47,10 +47,10 @@ def decoded(text: Column) -> Column:
 def html_lines(html: Column) -> Column:
     """Visible lines of a page: text between block tags, white space collapsed."""
     text = F.regexp_replace(html, _UNSEEN, "\n")
-    text = F.regexp_replace(F.regexp_replace(text, r"\s+", " "), _INLINE, "")
-    lines = F.split(F.regexp_replace(text, r"<[^>]*>", "\n"), "\n")
-    return F.filter(F.transform(lines, lambda line: F.trim(F.regexp_replace(decoded(line), r"[\s\u00a0]+", " "))),
-                    lambda line: line != "")
+    # Single spaces, by far the most white space, are left as they are.
+    text = F.regexp_replace(F.regexp_replace(text, r"[\t\n\x0B\f\r]\s*| \s+", " "), _INLINE, "")
+    text = F.translate(decoded(F.regexp_replace(text, r"<[^>]*>", "\n")), "\u00a0", " ")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def without_boilerplate(pages: DataFrame, site: Column, lines: Column, ratio: float = BOILERPLATE_RATIO,
@@ -72,9 +72,10 @@ def without_boilerplate(pages: DataFrame, site: Column, lines: Column, ratio: fl
     hashed = rows.filter("site IS NOT NULL").select(
         "site", F.array_distinct(F.transform("line_texts", lambda line: F.xxhash64(line))).alias("hashes")).distinct()
     totals = hashed.groupBy("site").agg(F.count("*").alias("pages"))
-    counted = (hashed.select("site", F.explode("hashes").alias("line"))
+    # The outer form leaves the pages unfiltered, so both counts read the same shuffled rows.
+    counted = (hashed.select("site", F.explode_outer("hashes").alias("line"))
                .groupBy("site", "line").agg(F.count("*").alias("on_pages"))
-               .filter(F.col("on_pages") >= fewest_pages))
+               .filter(F.col("line").isNotNull() & (F.col("on_pages") >= fewest_pages)))
     repeated = (counted.join(totals, "site").filter(F.col("on_pages") > ratio * F.col("pages"))
                 .groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
     large = F.col("site").isNull() | F.col("site").isin(_large_sites(pages.select(site.alias("site"))))
