@@ -49,8 +49,9 @@ def html_lines(html: Column) -> Column:
     text = F.regexp_replace(html, _UNSEEN, "\n")
     # Single spaces, by far the most white space, are left as they are.
     text = F.regexp_replace(F.regexp_replace(text, r"[\t\n\x0B\f\r]\s*| \s+", " "), _INLINE, "")
-    text = F.translate(decoded(F.regexp_replace(text, r"<[^>]*>", "\n")), "\u00a0", " ")
-    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    lines = F.split(F.regexp_replace(text, r"<[^>]*>", "\n"), "\n")
+    return F.filter(F.transform(lines, lambda line: F.trim(F.translate(decoded(line), "\u00a0", " "))),
+                    lambda line: line != "")
 
 
 def without_boilerplate(pages: DataFrame, site: Column, lines: Column, ratio: float = BOILERPLATE_RATIO,
