@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storehouse.sinks.staging import Staging
+from storehouse.sinks.staging import LARGE_ROWS, Staging
 
 RANGE_BYTES = 1 << 16
 FRAGMENTS_AT_ONCE = 8
@@ -537,7 +537,8 @@ def aligned_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc
     paths = (a_path, b_path)
     with Staging(docs.sparkSession) as staging:
         blocks = staging.stage(_short_texts(texts.filter(~is_long), paths)
-                               .union(_long_texts(texts.filter(is_long), paths, staging)), "aligned-tokens")
+                               .union(_long_texts(texts.filter(is_long), paths, staging)), "aligned-tokens",
+                               LARGE_ROWS)
         counts = staging.stage(_pair_counts(blocks), "pair-counts")
         return _with_counts(blocks, counts).checkpoint()
 

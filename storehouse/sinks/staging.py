@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from storehouse.session import new_scratch_dir
 from storehouse.sinks.publish import remove_folder
 
+#: For rows of several megabytes: look at the size after every row, not only after a
+#: hundred, so that a few rows make a row group and writers and readers hold no more.
+LARGE_ROWS = {"parquet.block.size": str(8 << 20), "parquet.block.size.row.check.min": "1",
+              "parquet.page.size.row.check.min": "1"}
+
 
 class Staging:
     """Stage DataFrames for one run; ``with Staging(spark) as s: df = s.stage(df, "label")``."""
@@ -21,10 +26,10 @@ class Staging:
         self.spark = spark
         self.made: list[str] = []
 
-    def stage(self, df: DataFrame, label: str) -> DataFrame:
+    def stage(self, df: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
         path = new_scratch_dir(self.spark, label)
         self.made.append(path)
-        df.write.parquet(path)
+        df.write.options(**(options or {})).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __enter__(self) -> Staging:

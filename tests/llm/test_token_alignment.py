@@ -10,11 +10,14 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from storehouse.llm import token_alignment as alignment
+from storehouse.sinks.staging import LARGE_ROWS, Staging
 
 
 @pytest.fixture(scope="module")
@@ -111,3 +114,12 @@ def test_every_document_of_a_table(spark, odd, paths):
     rows = list(texts.where(texts.notna(), None).itertuples(index=False, name=None))
     found = alignment.document_alignments(spark, odd)
     assert sorted(map(tuple, found.collect()), key=repr) == Plain(*paths).table(rows)
+
+
+def test_large_rows_are_written_and_read_a_few_at_a_time(spark):
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(500_000)), lambda i: F.xxhash64(i, "id"))
+    with Staging(spark) as staging:
+        rows = staging.stage(spark.range(0, 12, 1, 1).select(numbers.alias("numbers")), "large", LARGE_ROWS)
+        file = pq.ParquetFile(rows.inputFiles()[0].removeprefix("file://")).metadata
+        assert file.num_rows == 12
+        assert max(file.row_group(i).num_rows for i in range(file.num_row_groups)) <= 4
