@@ -85,10 +85,11 @@ def _broken(child: DataFrame, table: str | None, column: str, parent: DataFrame)
 def check_inventory_movements_fk(spark: SparkSession, source_root: str) -> DataFrame:
     """One row per movement and reference (product, store) that names nothing."""
     ex = Extracts(spark, source_root)
-    moves = distinct_by_id(ex.movements)
-    return _broken(moves, None, "product_id", ex.products).unionByName(
-        _broken(moves, None, "store_id", ex.stores)).select(
-        "id", F.col("column").alias("failed_column"), "value")
+    broken = _broken(ex.movements, None, "product_id", ex.products).unionByName(
+        _broken(ex.movements, None, "store_id", ex.stores))
+    # Copies of a movement break the same references, so only broken ones are compared.
+    return broken.select("id", F.col("column").alias("failed_column"), "value").dropDuplicates(
+        ["id", "failed_column"])
 
 
 def check_catalogue_fks(spark: SparkSession, source_root: str) -> DataFrame:

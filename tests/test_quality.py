@@ -63,3 +63,9 @@ def test_rollups_add_up_to_lines(spark, request, dataset):
     assert all(r["consistent"] for r in rows.values())
     lines = pd.read_parquet(f"{root}/order_items.parquet").drop_duplicates("id")
     assert rows["agg_daily_sales_product"]["source_quantity"] == lines["quantity"].sum()
+
+
+@pytest.mark.parametrize("check", [quality.check_inventory_movements_fk])
+def test_copies_are_removed_from_broken_rows_only(spark, small, check):
+    plan = check(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("Aggregate") < plan.find("LeftAnti")
