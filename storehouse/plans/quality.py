@@ -53,13 +53,13 @@ def check_agg_product_primary_key(spark: SparkSession, source_root: str) -> Data
 def check_order_items_order_fk(spark: SparkSession, source_root: str) -> DataFrame:
     """Order lines (one per id) whose non-NULL order id names no order."""
     ex = Extracts(spark, source_root)
-    return check_foreign_key(loads.distinct_lines(ex), "order_id", ex.orders)
+    return distinct_by_id(check_foreign_key(ex.items, "order_id", ex.orders))
 
 
 def check_order_items_product_fk(spark: SparkSession, source_root: str) -> DataFrame:
     """Order lines (one per id) whose non-NULL product id names no product."""
     ex = Extracts(spark, source_root)
-    return check_foreign_key(loads.distinct_lines(ex), "product_id", ex.products)
+    return distinct_by_id(check_foreign_key(ex.items, "product_id", ex.products))
 
 
 def check_orders_customer_fk(spark: SparkSession, source_root: str) -> DataFrame:

@@ -65,7 +65,8 @@ def test_rollups_add_up_to_lines(spark, request, dataset):
     assert rows["agg_daily_sales_product"]["source_quantity"] == lines["quantity"].sum()
 
 
-@pytest.mark.parametrize("check", [quality.check_inventory_movements_fk])
+@pytest.mark.parametrize("check", [quality.check_order_items_product_fk, quality.check_order_items_order_fk,
+                                   quality.check_inventory_movements_fk])
 def test_copies_are_removed_from_broken_rows_only(spark, small, check):
     plan = check(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert 0 <= plan.find("Aggregate") < plan.find("LeftAnti")
