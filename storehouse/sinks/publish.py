@@ -111,9 +111,12 @@ def has_part(spark: SparkSession, warehouse: str, table: str, label: str) -> boo
                for v in _versions(spark, f"{warehouse}/{table}"))
 
 
-def read_table(spark: SparkSession, warehouse: str, spec: TableSpec) -> DataFrame:
-    """The current published contents of a table; empty if never published."""
-    parts = table_parts(spark, warehouse, spec.name)
+def read_table(spark: SparkSession, warehouse: str, spec: TableSpec, without: str = "") -> DataFrame:
+    """The current published contents of a table; empty if never published.
+
+    ``without`` names work whose part is left out, for work that may be repeated.
+    """
+    parts = [v for v in table_parts(spark, warehouse, spec.name) if not without or v.details != (without,)]
     if not parts:
         return spark.createDataFrame([], spec.schema)
     rows = None

@@ -126,3 +126,11 @@ def test_results_are_right_after_each_batch_and_grow_by_changes(spark, odd, stre
     sizes = [spark.read.parquet(str(v)).count() for v in sorted(totals.iterdir())]
     whole = len({i for i in pq.read_table(f"{odd}/order_items.parquet")["order_id"].to_pylist()})
     assert len(sizes) == 3 and all(size < whole for size in sizes)
+
+
+@pytest.mark.parametrize("job", ["streaming_fact_sales"])
+def test_ids_seen_are_stored_as_a_table_and_not_in_memory(spark, small, tmp_path, job):
+    getattr(jobs, job)(spark, small, state_root=str(tmp_path))
+    assert not list(tmp_path.glob("*/*/checkpoint/state"))
+    seen = spark.read.parquet(str(next(tmp_path.glob("*/*/tables/seen_ids/v*"))))
+    assert seen.distinct().count() > 0
