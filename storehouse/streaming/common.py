@@ -23,9 +23,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storehouse.schemas import BIGINT, DATE, EXTRACTS, TableSpec, _spec
+from storehouse.schemas import BIGINT, DATE, EXTRACTS, _spec
 from storehouse.session import shared_dir
-from storehouse.sinks.publish import append_table, read_table, table_parts, upsert_part
+from storehouse.sinks.publish import append_table, read_table, table_parts
 from storehouse.sources.extracts import table_path
 
 #: Ids of the rows that earlier micro-batches consumed, with a date if the job closes days.
@@ -92,15 +92,6 @@ def first_copies(batch: DataFrame, tables: str, batch_id: int, open_days: Column
     return rows.join(again, "id", "left_anti")
 
 
-def upsert_sink(tables: str, spec: TableSpec):
-    """A ``foreachBatch`` function that stores each micro-batch's rows by the table's key."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_part(batch, tables, spec, str(batch_id))
-
-    return write
-
-
 def run_to_completion(query_writer, checkpoint: str) -> None:
     """Start a stream on everything available now and wait until it is consumed."""
     query = (query_writer.option("checkpointLocation", checkpoint)

@@ -19,7 +19,7 @@ from storehouse.schemas import TableSpec, _spec
 from storehouse.operators.lines import left_join_spreading_nulls
 from storehouse.sinks.publish import append_table, compact_table, publish_table, read_table, table_parts, upsert_part
 from storehouse.sources.extracts import Extracts
-from storehouse.streaming.common import SEEN_IDS, first_copies, read_stream, run_to_completion, stream_paths, upsert_sink
+from storehouse.streaming.common import SEEN_IDS, first_copies, read_stream, run_to_completion, stream_paths
 
 #: What each micro-batch adds to the stock per product and store.
 STOCK_CHANGES = _spec(
@@ -181,27 +181,31 @@ def streaming_sales_with_watermark(spark: SparkSession, source_root: str,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily quantity and line prices per product, dropping lines too late for their date.
 
-    Event time is the order date.  Lines arriving once the stream has seen
-    dates more than ``lateness`` past theirs are dropped, and state for closed
-    days is released, so state stays bounded by the lateness window (copies of
-    a line id are dropped within the same window).  Lines without a dated
-    order have no event time and are left out.
+    Event time is the order date.  A day is closed once earlier micro-batches have seen
+    dates more than ``lateness`` past it; lines of closed days are dropped.  New lines are
+    compared only with ids of days still open, so that what a batch reads is bounded by the
+    lateness window.  Lines without a dated order have no event time and are left out.
     """
     paths = stream_paths(spark, "sales_with_watermark", source_root, state_root)
     lines = read_stream(spark, source_root, "order_items", max_files_per_trigger)
-    orders = Extracts(spark, source_root).orders.select(F.col("id").alias("order_id"),
-                                                        "order_date")
-    timed = lines.join(orders, "order_id", "inner").where(F.col("order_date").isNotNull()) \
-        .withColumn("event_time", F.col("order_date").cast("timestamp")) \
-        .withWatermark("event_time", lateness) \
-        .dropDuplicatesWithinWatermark(["id"])
-    daily = timed.groupBy("event_time", "product_id").agg(
-        F.sum("quantity").alias("total_quantity"), F.sum("unit_price").alias("total_sales"))
-    spec = schemas.AGG_DAILY_SALES_PRODUCT
-    out = daily.select(F.col("event_time").cast("date").alias("date_id"), "product_id",
-                       "total_quantity", "total_sales")
-    writer = out.writeStream.outputMode("update").foreachBatch(
-        upsert_sink(paths.tables, spec))
-    run_to_completion(writer, paths.checkpoint)
-    _compact(spark, paths.tables, spec)
-    return read_table(spark, paths.tables, spec)
+    orders = _order_dates(spark, source_root).where(F.col("date_id").isNotNull())
+
+    def open_days(label: str = "") -> Column:
+        earlier = read_table(spark, paths.tables, DAILY_SALES_CHANGES, without=label)
+        latest = earlier.agg(F.max("date_id")).first()[0]
+        if latest is None:
+            return F.lit(True)
+        closed = F.lit(latest).cast("timestamp") - F.lit(lateness).cast("interval")
+        return F.col("date_id").cast("timestamp") > closed
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        still_open = open_days(str(batch_id))
+        timed = batch.join(orders, "order_id").where(still_open).persist()
+        new = first_copies(timed, paths.tables, batch_id, still_open)
+        append_table(_daily_totals(new), paths.tables, DAILY_SALES_CHANGES, label=str(batch_id))
+        timed.unpersist()
+
+    run_to_completion(lines.writeStream.foreachBatch(store), paths.checkpoint)
+    if len(table_parts(spark, paths.tables, SEEN_IDS.name)) > MOST_PARTS:
+        publish_table(read_table(spark, paths.tables, SEEN_IDS).where(open_days()), paths.tables, SEEN_IDS)
+    return _summed(spark, paths.tables, DAILY_SALES_CHANGES, _summed_days)

@@ -128,7 +128,7 @@ def test_results_are_right_after_each_batch_and_grow_by_changes(spark, odd, stre
     assert len(sizes) == 3 and all(size < whole for size in sizes)
 
 
-@pytest.mark.parametrize("job", ["streaming_fact_sales"])
+@pytest.mark.parametrize("job", ["streaming_fact_sales", "streaming_sales_with_watermark"])
 def test_ids_seen_are_stored_as_a_table_and_not_in_memory(spark, small, tmp_path, job):
     getattr(jobs, job)(spark, small, state_root=str(tmp_path))
     assert not list(tmp_path.glob("*/*/checkpoint/state"))
