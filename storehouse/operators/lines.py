@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Rows whose join key is NULL are spread over this many join partitions.
 NULL_KEY_SPREAD = 1024
+# So many keys, some 50 MB, are sent to every executor at most.
+MOST_BROADCAST_KEYS = 2_000_000
 
 
 def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str,
@@ -42,6 +44,14 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str,
     return joined.drop("__left_key", "__right_key")
 
 
+def few_keys(keys: DataFrame) -> DataFrame:
+    """Keys to select rows by, sent to every executor if they are few.
+
+    The rows that they select from are then not shuffled, whatever their number.
+    """
+    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_KEYS else keys
+
+
 def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
     """One row per ``key``; rows sharing a key are copies, so any one survives."""
     return df.dropDuplicates([key])

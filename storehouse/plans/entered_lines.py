@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storehouse.operators.facts import fact_sales_lines
-from storehouse.operators.lines import distinct_by_id
+from storehouse.operators.lines import distinct_by_id, few_keys
 from storehouse.schemas import FACT_SALES_LINES
 from storehouse.sinks.load_record import record_load
 from storehouse.sinks.publish import append_table, has_part, read_table, table_parts
+from storehouse.sinks.staging import Staging
 from storehouse.sources.extracts import Extracts
 
 REPORT = "run_day date, lines_added bigint, revenue_added decimal(31,2), lines_stored bigint"
@@ -30,12 +31,21 @@ def load_entered_lines(spark: SparkSession, source_root: str, warehouse: str, da
     ex = Extracts(spark, source_root)
     added, revenue = 0, Decimal(0)
     if not has_part(spark, warehouse, FACT_SALES_LINES.name, day.isoformat()):
-        if table_parts(spark, warehouse, FACT_SALES_LINES.name):
-            lines = ex.items.join(ex.entries.where(F.col("entered_on") == F.lit(day)), "id", "left_semi")
-        else:
-            lines = ex.items.join(ex.entries.where(F.col("entered_on") > F.lit(day)), "id", "left_anti")
-        rows = fact_sales_lines(distinct_by_id(lines), ex.orders, order_stores)
-        result = append_table(rows, warehouse, FACT_SALES_LINES, label=day.isoformat())
+        with Staging(spark) as staging:
+            orders = ex.orders
+            if table_parts(spark, warehouse, FACT_SALES_LINES.name):
+                entered = few_keys(ex.entries.where(F.col("entered_on") == F.lit(day)).select("id"))
+                lines = staging.stage(distinct_by_id(ex.items.join(entered, "id", "left_semi")), "entered-lines")
+                # A night's lines belong to few orders; only these are joined.
+                ids = few_keys(lines.select("order_id").distinct())
+                orders = orders.join(ids, F.col("id") == F.col("order_id"), "left_semi")
+                if order_stores is not None:
+                    order_stores = order_stores.join(ids, "order_id", "left_semi")
+            else:
+                later = few_keys(ex.entries.where(F.col("entered_on") > F.lit(day)).select("id"))
+                lines = distinct_by_id(ex.items.join(later, "id", "left_anti"))
+            rows = fact_sales_lines(lines, orders, order_stores)
+            result = append_table(rows, warehouse, FACT_SALES_LINES, label=day.isoformat())
         added, revenue = result.row_count, result.rows.agg(F.sum("total")).first()[0] or revenue
     record_load(spark, warehouse, f"load_entered_lines {day}", [(FACT_SALES_LINES.name, added, 0, added)])
     return added, revenue

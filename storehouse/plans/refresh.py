@@ -30,6 +30,7 @@ from storehouse.operators.keys import check_foreign_key
 from storehouse.plans import loads
 from storehouse.plans.concurrent import run_concurrently
 from storehouse.operators.facts import order_item_totals
+from storehouse.operators.lines import few_keys
 from storehouse.session import warehouse_dir
 from storehouse.sinks.load_record import record_load
 from storehouse.sinks.publish import (REPLACED, Version, compact_table, current_version, publish_table,
@@ -49,8 +50,6 @@ DIMENSIONS = (
 ROLLUPS = ("agg_daily_sales_product", "agg_daily_sales_channel", "agg_daily_sales_category",
            "agg_sales_country_channel", "agg_frequent_customers")
 DATED_TABLES = ("fact_sales",) + ROLLUPS
-#: Ids of so many orders, some 50 MB, are sent to every executor at most.
-MOST_BROADCAST_ORDERS = 2_000_000
 REPORT_SCHEMA = "table string, row_count bigint, published boolean"
 
 
@@ -182,9 +181,7 @@ def lines_of_days(ex: Extracts, start: dt.date, end: dt.date) -> DataFrame:
     range Spark joins the two sides by order.
     """
     ids = ex.orders.where(F.col("order_date").between(start, end)).select(F.col("id").alias("order_id"))
-    if ids.count() <= MOST_BROADCAST_ORDERS:
-        ids = F.broadcast(ids)
-    return ex.items.join(ids, "order_id", "left_semi").select(*schemas.ORDER_ITEMS.column_names)
+    return ex.items.join(few_keys(ids), "order_id", "left_semi").select(*schemas.ORDER_ITEMS.column_names)
 
 
 def _load_whole(ex, warehouse, table, lines, totals) -> None:
