@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 NULL_KEY_SPREAD = 1024
 # So many keys, some 50 MB, are sent to every executor at most.
 MOST_BROADCAST_KEYS = 2_000_000
+# So many rows of a large table are compared in one task.
+MOST_ROWS_PER_TASK = 1_000_000
 
 
 def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str,
@@ -52,8 +54,15 @@ def few_keys(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_KEYS else keys
 
 
-def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per ``key``; rows sharing a key are copies, so any one survives."""
+def distinct_by_id(df: DataFrame, key: str = "id", rows: int = 0) -> DataFrame:
+    """One row per ``key``; rows sharing a key are copies, so any one survives.
+
+    ``rows`` says how many there are, if that is known.  A large table is then dealt to
+    as many tasks as it needs, so that the memory of a task does not grow with the table.
+    """
+    tasks = -(-rows // MOST_ROWS_PER_TASK)
+    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        df = df.repartition(tasks, key)
     return df.dropDuplicates([key])
 
 

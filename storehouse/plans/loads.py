@@ -26,7 +26,7 @@ log = logging.getLogger("storehouse")
 
 def distinct_lines(ex: Extracts) -> DataFrame:
     """Order lines with repeated copies removed (one row per line id)."""
-    return distinct_by_id(ex.items)
+    return distinct_by_id(ex.items, rows=ex.items.count())
 
 
 # --- table definitions (pure; shared with the refresh jobs) -------------------

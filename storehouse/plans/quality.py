@@ -240,7 +240,7 @@ def _deduplicate(spark, source_root, warehouse_root, table: str) -> DataFrame:
     seen = Observation(f"rows_{uuid.uuid4().hex}")
     raw = ex.table(table).observe(seen, F.count(F.lit(1)).alias("rows"))
     spec = schemas.SOURCES[table]
-    result = publish_table(distinct_by_id(raw), warehouse_dir(spark, warehouse_root),
+    result = publish_table(distinct_by_id(raw, rows=ex.table(table).count()), warehouse_dir(spark, warehouse_root),
                            _spec(f"deduplicated_{table}", spec.columns, spec.key),
                            check_key=True)
     removed = int(seen.get["rows"]) - result.row_count

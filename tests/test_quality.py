@@ -6,7 +6,9 @@ import inspect
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from storehouse.operators import lines
 from storehouse.plans import quality, reference_sql
 from tests.oracle import assert_same_rows, spark_rows
 
@@ -70,3 +72,11 @@ def test_rollups_add_up_to_lines(spark, request, dataset):
 def test_copies_are_removed_from_broken_rows_only(spark, small, check):
     plan = check(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert 0 <= plan.find("Aggregate") < plan.find("LeftAnti")
+
+
+def test_copies_in_a_large_table_are_removed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lines, "MOST_ROWS_PER_TASK", 10)
+    rows = spark.range(500).selectExpr("id % 300 AS id", "id % 300 AS order_id")
+    found = lines.distinct_by_id(rows, rows=500)
+    assert found.count() == 300
+    assert found.groupBy(F.spark_partition_id()).count().count() > 8
