@@ -11,20 +11,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storehouse.operators.lines import deal_large
 from storehouse.session import shared_dir
 
 
-def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def check_primary_key(df: DataFrame, keys: Sequence[str], rows: int = 0) -> DataFrame:
     """Key values that are NULL in any part or carried by more than one row.
 
     Returns ``(*keys, row_count)``.  A partial count runs before the shuffle, so
     a key repeated in a third of the table still moves one row per map task.
+    ``rows`` says how many there are, if that is known; the keys of a large table are
+    dealt to as many tasks as they need.
     """
     any_null = None
     for k in keys:
         cond = F.col(k).isNull()
         any_null = cond if any_null is None else (any_null | cond)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+    dealt = deal_large(df.select(*keys), keys, rows)
+    counts = dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
     return counts.where((F.col("row_count") > 1) | any_null)
 
 

@@ -4,6 +4,7 @@ The order-line and stock-ledger extracts may hold exact copies of a row (a
 re-read extract page).  ``distinct_by_id`` keeps one row per id.  It plans as a
 partial aggregate before the shuffle on ``id``, so even an id copied millions of
 times collapses to one row per map task before anything moves.
+Whole extracts go through ``without_copies``, which shuffles only their ids.
 
 Every join here is a left outer equi-join to a side that is unique on the key,
 so it neither drops nor multiplies lines; NULL keys never match.  Lines and
@@ -17,9 +18,13 @@ when it fits ``spark.sql.autoBroadcastJoinThreshold``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storehouse.session import shared_dir
+
 # Rows whose join key is NULL are spread over this many join partitions.
 NULL_KEY_SPREAD = 1024
 # So many keys, some 50 MB, are sent to every executor at most.
@@ -54,6 +59,36 @@ def few_keys(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_KEYS else keys
 
 
+def deal_large(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """``df`` of ``rows`` rows, dealt by ``keys`` before they are grouped if it is large.
+
+    Otherwise each task would first group all the keys of its part of the files in memory,
+    or all that the session's shuffle partitions leave to it.
+    """
+    tasks = -(-rows // MOST_ROWS_PER_TASK)
+    if tasks <= 1:
+        return df
+    return df.repartition(max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
+def without_copies(df: DataFrame, key: str = "id") -> DataFrame:
+    """One row per ``key`` of a stored table in which few rows are copies.
+
+    Only the keys are shuffled, to find those that recur.  Every other row stays where it
+    is read.  If too many keys recur to send them to every executor, whole rows are
+    shuffled as by ``distinct_by_id``.
+    """
+    shared_dir(df.sparkSession)
+    rows = df.count()
+    recurring = (deal_large(df.select(F.col(key).alias("__key")), ["__key"], rows).groupBy("__key").count()
+                 .where("count > 1").select("__key").checkpoint())
+    if recurring.count() > MOST_BROADCAST_KEYS:
+        return distinct_by_id(df, key, rows)
+    same = F.col(key).eqNullSafe(F.col("__key"))
+    copied = df.join(F.broadcast(recurring), same, "left_semi")
+    return df.join(F.broadcast(recurring), same, "left_anti").unionByName(copied.dropDuplicates([key]))
+
+
 def distinct_by_id(df: DataFrame, key: str = "id", rows: int = 0) -> DataFrame:
     """One row per ``key``; rows sharing a key are copies, so any one survives.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storehouse.functions.calendar import month_start
 from storehouse.functions.measures import INBOUND, signed_stock
 from storehouse.operators import inventory
-from storehouse.operators.lines import distinct_by_id, items_with_order
+from storehouse.operators.lines import items_with_order, without_copies
 from storehouse.plans.loads import distinct_lines
 from storehouse.sources.extracts import Extracts
 
@@ -19,7 +19,7 @@ DEMAND_DAYS = 90
 
 def distinct_movements(ex: Extracts) -> DataFrame:
     """Stock movements with repeated copies removed (one row per movement id)."""
-    return distinct_by_id(ex.movements)
+    return without_copies(ex.movements)
 
 
 def fact_inventory(spark: SparkSession, source_root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storehouse import schemas
 from storehouse.operators import dimensions, facts, rollups, sales
-from storehouse.operators.lines import distinct_by_id
+from storehouse.operators.lines import without_copies
 from storehouse.session import warehouse_dir
 from storehouse.sinks.load_record import record_load
 from storehouse.sinks.publish import PublishResult, publish_table
@@ -26,7 +26,7 @@ log = logging.getLogger("storehouse")
 
 def distinct_lines(ex: Extracts) -> DataFrame:
     """Order lines with repeated copies removed (one row per line id)."""
-    return distinct_by_id(ex.items, rows=ex.items.count())
+    return without_copies(ex.items)
 
 
 # --- table definitions (pure; shared with the refresh jobs) -------------------

@@ -17,7 +17,7 @@ from storehouse import schemas
 from storehouse.functions.measures import INBOUND, OUTBOUND, line_revenue
 from storehouse.operators import quality
 from storehouse.operators.keys import check_foreign_key, check_primary_key
-from storehouse.operators.lines import distinct_by_id
+from storehouse.operators.lines import distinct_by_id, without_copies
 from storehouse.plans import loads
 from storehouse.schemas import TableSpec, _spec
 from storehouse.session import warehouse_dir
@@ -237,13 +237,11 @@ def _validate_with_repeats(spark, tagged, seen: Observation | None, warehouse_ro
 
 def _deduplicate(spark, source_root, warehouse_root, table: str) -> DataFrame:
     ex = Extracts(spark, source_root)
-    seen = Observation(f"rows_{uuid.uuid4().hex}")
-    raw = ex.table(table).observe(seen, F.count(F.lit(1)).alias("rows"))
     spec = schemas.SOURCES[table]
-    result = publish_table(distinct_by_id(raw, rows=ex.table(table).count()), warehouse_dir(spark, warehouse_root),
+    result = publish_table(without_copies(ex.table(table)), warehouse_dir(spark, warehouse_root),
                            _spec(f"deduplicated_{table}", spec.columns, spec.key),
                            check_key=True)
-    removed = int(seen.get["rows"]) - result.row_count
+    removed = ex.table(table).count() - result.row_count
     log.info("%s: removed %d repeated copies, kept %d rows", table, removed, result.row_count)
     return result.rows
 

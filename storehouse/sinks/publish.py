@@ -206,7 +206,7 @@ def publish_table(
     key_violations = None
     ok = True
     if check_key:
-        key_violations = check_primary_key(rows, list(spec.key))
+        key_violations = check_primary_key(rows, list(spec.key), row_count)
         bad = key_violations.limit(1).count()
         if bad:
             ok = False

@@ -80,3 +80,14 @@ def test_copies_in_a_large_table_are_removed_in_more_tasks(spark, monkeypatch):
     found = lines.distinct_by_id(rows, rows=500)
     assert found.count() == 300
     assert found.groupBy(F.spark_partition_id()).count().count() > 8
+
+
+@pytest.mark.parametrize("most", [2_000_000, 10])
+def test_rows_without_copies_are_not_shuffled(spark, monkeypatch, most):
+    monkeypatch.setattr(lines, "MOST_BROADCAST_KEYS", most)
+    monkeypatch.setattr(lines, "MOST_ROWS_PER_TASK", 50)
+    rows = spark.range(520).selectExpr("nullif(id % 500, 0) AS id", "id % 500 AS order_id")
+    found = lines.without_copies(rows)
+    assert sorted(r.order_id for r in found.collect()) == list(range(500))
+    first_branch = found._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
+    assert first_branch == (most > 20)
