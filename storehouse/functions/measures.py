@@ -7,10 +7,12 @@ have always been defined.  *Revenue* is the sum of quantity times price.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storehouse.schemas import REVENUE_SUM
+from storehouse.schemas import MONEY_SUM, REVENUE_SUM
 
 INBOUND = "inbound"
 OUTBOUND = "outbound"
@@ -21,6 +23,15 @@ def line_revenue(quantity: str = "quantity", price: str = "unit_price") -> Colum
     return F.col(quantity) * F.col(price)
 
 
+def price_sum(price: str = "unit_price") -> Column:
+    """Sum of line prices, NULL when nothing adds.
+
+    Whole cents are added, because partial sums are then shuffled in a quarter of the bytes.
+    """
+    cents = F.sum((F.col(price) * 100).cast("bigint"))
+    return (cents * F.lit(Decimal("0.01"))).cast(MONEY_SUM)
+
+
 def revenue_sum(quantity: str = "quantity", price: str = "unit_price") -> Column:
     """Sum of quantity x price over lines with both factors; NULL when nothing adds."""
     return F.sum(line_revenue(quantity, price))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storehouse.functions.calendar import date_key
-from storehouse.functions.measures import line_revenue
+from storehouse.functions.measures import line_revenue, price_sum
 from storehouse.operators.lines import left_join_spreading_nulls
 
 
@@ -24,10 +24,29 @@ def order_item_totals(items: DataFrame) -> DataFrame:
     """
     return items.groupBy("order_id").agg(
         F.sum("quantity").alias("quantity"),
-        F.sum("unit_price").alias("total"),
+        price_sum().alias("total"),
     )
 
 
+def order_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders and the totals of their lines, in one table for all that is grouped by order.
+
+    ``has_order`` is NULL for lines whose order is missing, ``has_lines`` for orders
+    without lines.  Lines without an order id are totalled in a row of their own.
+    """
+    headers = orders.select(F.col("id").alias("order_id"), "order_date", "customer_id", "sales_channel",
+                            F.lit(True).alias("has_order"))
+    totals = order_item_totals(items).withColumn("has_lines", F.lit(True))
+    return headers.join(totals, "order_id", "full")
+
+
+def fact_of_order_sales(sales: DataFrame) -> DataFrame:
+    """The order-grain fact, as ``fact_sales`` defines it, from ``order_sales``."""
+    return sales.where("has_order").select(
+        F.col("order_id").alias("id"), F.col("order_date").alias("date_id"), "customer_id", "sales_channel",
+        "quantity", "total")
+
+
 def fact_sales(orders: DataFrame, items: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """One row per order with its date, customer, channel and line totals.
 

@@ -111,13 +111,6 @@ def items_with_order(items: DataFrame, orders: DataFrame, *extra: str) -> DataFr
     return left_join_spreading_nulls(items, order_index(orders, *extra), "order_id")
 
 
-def items_with_category(items: DataFrame, orders: DataFrame, products: DataFrame,
-                        *extra: str) -> DataFrame:
-    """Each line with its order date and its product's category."""
-    catalogue = products.select(F.col("id").alias("product_id"), "category")
-    return items_with_order(items, orders, *extra).join(catalogue, "product_id", "left")
-
-
 def orders_with_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order with its customer's country (customers joined to orders, not to lines)."""
     people = customers.select(F.col("id").alias("customer_id"), "country")

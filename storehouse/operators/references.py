@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storehouse.operators.keys import check_foreign_key
+from storehouse.operators.lines import MOST_BROADCAST_KEYS
+
 
 def referenced_values(rows: DataFrame, column: str, dimension: DataFrame, key: str) -> DataFrame:
     """``value, row_count, known`` of every value that ``column`` refers to; NULL refers to nothing.
@@ -19,10 +22,16 @@ def referenced_values(rows: DataFrame, column: str, dimension: DataFrame, key: s
             .select("value", "row_count", F.coalesce("known", F.lit(False)).alias("known")))
 
 
-def rows_with_broken(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """Rows whose ``column`` is one of the unknown ``values`` of ``referenced_values``."""
+def rows_with_broken(rows: DataFrame, column: str, values: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``column`` is one of the unknown ``values`` of ``referenced_values``.
+
+    Few unknown values are sent to the rows, which then stay in place; many are not
+    shuffled themselves, as the rows are looked up in the smaller dimension.
+    """
     broken = values.where("NOT known").select(F.col("value").alias("__value"))
-    return rows.join(broken, F.col(column) == F.col("__value"), "left_semi")
+    if broken.count() > MOST_BROADCAST_KEYS:
+        return check_foreign_key(rows, column, dimension, key)
+    return rows.join(F.broadcast(broken), F.col(column) == F.col("__value"), "left_semi")
 
 
 def lookup(keys: DataFrame, name: str, key: str = "id") -> DataFrame:

@@ -11,10 +11,9 @@ Aggregations run partially before their shuffle, so a hot product or day
 (product 3 is a tenth of all lines) costs one row per map task.
 
 Rollups grouped by order attributes (channel, customer country, the order
-itself) first total the lines per order id and join those totals to the
-orders: the join then runs at order grain, and the totals arrive already
-partitioned by ``order_id``, so only the orders side is shuffled for it.  Sums
-of per-order sums equal the sums over lines, NULL-skipping included.
+itself) start from ``facts.order_sales``, which has the line totals of every order, and
+the category rollup from the daily sales per product, so lines are joined to their orders
+once per grain.  Sums of such sums equal the sums over lines, NULL-skipping included.
 """
 
 from __future__ import annotations
@@ -22,78 +21,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storehouse.operators.facts import order_item_totals
+from storehouse.functions.measures import price_sum
 from storehouse.operators.keys import assign_ids
-from storehouse.operators.lines import (items_with_category, items_with_order, order_index,
-                                        orders_with_country)
+from storehouse.operators.lines import few_keys, items_with_order, left_join_spreading_nulls
 from storehouse.schemas import MONEY_SUM
 
 
-def _measures():
-    return (F.sum("quantity").alias("total_quantity"), F.sum("unit_price").alias("total_sales"))
+def _resummed(quantity: str, sales: str, quantity_name: str = "total_quantity", sales_name: str = "total_sales"):
+    return F.sum(quantity).alias(quantity_name), F.sum(sales).cast(MONEY_SUM).alias(sales_name)
 
 
 def agg_daily_sales_product(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Quantity and summed line price per order date and product."""
-    return items_with_order(items, orders).groupBy(
-        F.col("order_date").alias("date_id"), "product_id").agg(*_measures())
+    return items_with_order(items, orders).groupBy(F.col("order_date").alias("date_id"), "product_id").agg(
+        F.sum("quantity").alias("total_quantity"), price_sum().alias("total_sales"))
 
 
-def _by_order_attributes(items: DataFrame, header: DataFrame, keys, qty_name: str,
-                         money_name: str, totals: DataFrame | None = None) -> DataFrame:
-    totals = totals if totals is not None else order_item_totals(items)
-    joined = totals.join(header, "order_id", "left")
-    return joined.groupBy(*keys).agg(
-        F.sum("quantity").alias(qty_name),
-        F.sum("total").cast(MONEY_SUM).alias(money_name))
+def agg_daily_sales_category(product_days: DataFrame, products: DataFrame) -> DataFrame:
+    """Daily sales per product, summed per order date and product category (exact text)."""
+    catalogue = products.select(F.col("id").alias("product_id"), "category")
+    return product_days.join(few_keys(catalogue), "product_id", "left").groupBy("date_id", "category").agg(
+        *_resummed("total_quantity", "total_sales"))
 
 
-def agg_daily_sales_channel(items: DataFrame, orders: DataFrame,
-                            totals: DataFrame | None = None) -> DataFrame:
-    """Quantity and summed line price per order date and sales channel (exact text).
-
-    ``totals`` may pass precomputed ``order_item_totals(items)``.
-    """
-    return _by_order_attributes(
-        items, order_index(orders, "sales_channel"),
-        [F.col("order_date").alias("date_id"), "sales_channel"], "total_quantity", "total_sales",
-        totals)
-
-
-def agg_daily_sales_category(items: DataFrame, orders: DataFrame,
-                             products: DataFrame) -> DataFrame:
-    """Quantity and summed line price per order date and product category (exact text)."""
-    return items_with_category(items, orders, products).groupBy(
-        F.col("order_date").alias("date_id"), "category").agg(*_measures())
+def agg_daily_sales_channel(sales: DataFrame) -> DataFrame:
+    """Quantity and summed line price per order date and sales channel (exact text)."""
+    return sales.where("has_lines").groupBy(F.col("order_date").alias("date_id"), "sales_channel").agg(
+        *_resummed("quantity", "total"))
 
 
-def agg_sales_country_channel(items: DataFrame, orders: DataFrame, customers: DataFrame,
-                              totals: DataFrame | None = None) -> DataFrame:
+def agg_sales_country_channel(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Quantity and summed line price per order date and customer country.
 
     Despite the table's name it has no channel: the country is the customer's.
-    Customers are joined to orders (order grain) before the line totals.
     """
-    header = order_index(orders_with_country(orders, customers), "country")
-    return _by_order_attributes(items, header, [F.col("order_date").alias("date_id"), "country"],
-                                "total_quantity", "total_sales", totals)
+    people = customers.select(F.col("id").alias("customer_id"), "country")
+    sold = sales.where("has_lines").select("order_id", "order_date", "customer_id", "quantity", "total")
+    return left_join_spreading_nulls(sold, people, "customer_id", spread_by="order_id").groupBy(
+        F.col("order_date").alias("date_id"), "country").agg(*_resummed("quantity", "total"))
 
 
-def agg_frequent_customers(items: DataFrame, orders: DataFrame,
-                           totals: DataFrame | None = None) -> DataFrame:
+def agg_frequent_customers(sales: DataFrame) -> DataFrame:
     """Per order date and *order*: summed quantity and summed line price.
 
     This is the warehouse's "frequent customers" table as it has always been
     computed: ``customer_id`` holds the order id and ``total_orders`` the units,
-    with no threshold.  It groups by the orders-side id, so all lines without a
-    matching order collapse into one all-NULL row.
+    with no threshold.  All lines without a matching order collapse into one all-NULL row.
     """
-    header = orders.select(F.col("id").alias("order_id"), "order_date",
-                           F.col("id").alias("__matched_order"))
-    return _by_order_attributes(
-        items, header,
-        [F.col("order_date").alias("date_id"), F.col("__matched_order").alias("customer_id")],
-        "total_orders", "total_spent", totals)
+    order = F.when(F.col("has_order"), F.col("order_id"))
+    return sales.where("has_lines").groupBy(F.col("order_date").alias("date_id"), order.alias("customer_id")).agg(
+        *_resummed("quantity", "total", "total_orders", "total_spent"))
 
 
 def with_rollup_ids(rollup: DataFrame, group_col: str, start=1) -> DataFrame:

@@ -36,34 +36,28 @@ def fact_sales_rows(ex: Extracts, lines: DataFrame | None = None,
     return facts.fact_sales(ex.orders, lines if lines is not None else distinct_lines(ex), totals)
 
 
-def agg_daily_sales_product_rows(ex: Extracts, lines: DataFrame | None = None,
-                                 totals: DataFrame | None = None) -> DataFrame:
-    lines = lines if lines is not None else distinct_lines(ex)
-    return rollups.agg_daily_sales_product(lines, ex.orders)
+def order_sales_rows(ex: Extracts, lines: DataFrame | None = None) -> DataFrame:
+    return facts.order_sales(ex.orders, lines if lines is not None else distinct_lines(ex))
 
 
-def agg_daily_sales_channel_rows(ex: Extracts, lines: DataFrame | None = None,
-                                 totals: DataFrame | None = None) -> DataFrame:
-    lines = lines if lines is not None else distinct_lines(ex)
-    return rollups.agg_daily_sales_channel(lines, ex.orders, totals)
+def agg_daily_sales_product_rows(ex: Extracts, lines: DataFrame | None = None) -> DataFrame:
+    return rollups.agg_daily_sales_product(lines if lines is not None else distinct_lines(ex), ex.orders)
 
 
-def agg_daily_sales_category_rows(ex: Extracts, lines: DataFrame | None = None,
-                                  totals: DataFrame | None = None) -> DataFrame:
-    lines = lines if lines is not None else distinct_lines(ex)
-    return rollups.agg_daily_sales_category(lines, ex.orders, ex.products)
+def agg_daily_sales_channel_rows(ex: Extracts, lines: DataFrame | None = None) -> DataFrame:
+    return rollups.agg_daily_sales_channel(order_sales_rows(ex, lines))
 
 
-def agg_sales_country_channel_rows(ex: Extracts, lines: DataFrame | None = None,
-                                   totals: DataFrame | None = None) -> DataFrame:
-    lines = lines if lines is not None else distinct_lines(ex)
-    return rollups.agg_sales_country_channel(lines, ex.orders, ex.customers, totals)
+def agg_daily_sales_category_rows(ex: Extracts, lines: DataFrame | None = None) -> DataFrame:
+    return rollups.agg_daily_sales_category(agg_daily_sales_product_rows(ex, lines), ex.products)
 
 
-def agg_frequent_customers_rows(ex: Extracts, lines: DataFrame | None = None,
-                                totals: DataFrame | None = None) -> DataFrame:
-    lines = lines if lines is not None else distinct_lines(ex)
-    return rollups.agg_frequent_customers(lines, ex.orders, totals)
+def agg_sales_country_channel_rows(ex: Extracts, lines: DataFrame | None = None) -> DataFrame:
+    return rollups.agg_sales_country_channel(order_sales_rows(ex, lines), ex.customers)
+
+
+def agg_frequent_customers_rows(ex: Extracts, lines: DataFrame | None = None) -> DataFrame:
+    return rollups.agg_frequent_customers(order_sales_rows(ex, lines))
 
 
 def number_rollup(table: str, rows: DataFrame, start=1) -> DataFrame:

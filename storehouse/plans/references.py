@@ -10,7 +10,7 @@ from storehouse.operators.references import referenced_values, rows_with_broken
 from storehouse.plans import loads
 from storehouse.plans.concurrent import run_concurrently
 from storehouse.plans.inventory_reports import distinct_movements
-from storehouse.plans.refresh import DATED_TABLES, rows_for, staged_inputs
+from storehouse.plans.refresh import DATED_TABLES, rows_for, staged_sales
 from storehouse.schemas import STRING, _spec
 from storehouse.session import warehouse_dir
 from storehouse.sinks.publish import publish_table
@@ -44,11 +44,12 @@ def check_warehouse_references(spark: SparkSession, source_root: str,
     dims = {"dim_date": loads.dim_date_rows(ex), "dim_customer": dimensions.dim_customer(ex.customers),
             "dim_product": dimensions.dim_product(ex.products), "dim_store": dimensions.dim_store(ex.stores)}
     with Staging(spark) as staging:
-        lines, totals = staged_inputs(ex, staging)
-        tables = {t: lambda t=t: rows_for(ex, t, lines, totals) for t in DATED_TABLES}
-        tables["fact_inventory"] = lambda: inventory.fact_inventory(distinct_movements(ex))
-        names = list(tables)
-        rows = dict(zip(names, run_concurrently([lambda t=t: staging.stage(tables[t](), t) for t in names])))
+        sales = staged_sales(ex.orders, loads.distinct_lines(ex), staging)
+        rows = {t: rows_for(ex, t, sales=sales) for t in DATED_TABLES}
+        # These two are stored already, but for their column names.
+        names = [t for t in DATED_TABLES if t not in ("fact_sales", "agg_daily_sales_product")]
+        tables = {t: rows[t] for t in names} | {"fact_inventory": inventory.fact_inventory(distinct_movements(ex))}
+        rows |= zip(tables, run_concurrently([lambda t=t: staging.stage(tables[t], t) for t in tables]))
 
         def values_of(table: str, column: str, dimension: str, key: str) -> DataFrame:
             values = referenced_values(rows[table], column, dims[dimension], key)
@@ -60,9 +61,9 @@ def check_warehouse_references(spark: SparkSession, source_root: str,
                               F.coalesce(F.sum(F.when(~F.col("known"), F.col("row_count"))), F.lit(0))).first()
             for v in values])
         broken = None
-        for (table, column, dimension, _), found, (_, number) in zip(REFERENCES, values, counts):
+        for (table, column, dimension, key), found, (_, number) in zip(REFERENCES, values, counts):
             if number:
-                more = rows_with_broken(rows[table], column, found).select(
+                more = rows_with_broken(rows[table], column, found, dims[dimension], key).select(
                     F.lit(table).alias("table"), F.lit(column).alias("column_name"),
                     F.lit(dimension).alias("dimension"), F.to_json(F.struct("*")).alias("row"))
                 broken = more if broken is None else broken.unionByName(more)

@@ -2,10 +2,9 @@
 
 ``refresh_warehouse`` rebuilds every loaded table in dependency order:
 dimensions and calendar, then the sales fact, then the rollups.  The order
-lines are de-duplicated once, and totalled once per order, and both are staged
-as Parquet in the shared folder: the largest extract is shuffled once for all
-six tables that read it, and the fact and the rollups grouped by order
-attributes read the order-grain totals instead of the lines.  Each table is
+lines are totalled once per order and once per day and product, and both are staged
+as Parquet in the shared folder: the fact and all rollups are made from them, and
+no table shuffles the lines again.  Each table is
 published atomically (see ``sinks.publish``): a stop part-way leaves every
 table either at its previous or at its new version, and running again simply
 republishes the same rows.
@@ -26,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storehouse import schemas
+from storehouse.operators import facts, rollups
 from storehouse.operators.keys import check_foreign_key
 from storehouse.plans import loads
 from storehouse.plans.concurrent import run_concurrently
-from storehouse.operators.facts import order_item_totals
-from storehouse.operators.lines import few_keys
+from storehouse.operators.lines import distinct_by_id, few_keys
 from storehouse.session import warehouse_dir
 from storehouse.sinks.load_record import record_load
 from storehouse.sinks.publish import (REPLACED, Version, compact_table, current_version, publish_table,
@@ -59,17 +58,19 @@ def dimension_rows(ex: Extracts, table: str, source: str) -> DataFrame:
     return getattr(dimensions, table)(ex.table(source))
 
 
-def rows_for(ex: Extracts, table: str, lines: DataFrame,
-              totals: DataFrame | None = None) -> DataFrame:
+def rows_for(ex: Extracts, table: str, lines: DataFrame | None = None,
+             sales: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """The rows of the fact or a rollup, from order lines or from ``sales``, their two groupings."""
+    by_order, by_product = sales or (loads.order_sales_rows(ex, lines), loads.agg_daily_sales_product_rows(ex, lines))
     builders = {
-        "fact_sales": loads.fact_sales_rows,
-        "agg_daily_sales_product": loads.agg_daily_sales_product_rows,
-        "agg_daily_sales_channel": loads.agg_daily_sales_channel_rows,
-        "agg_daily_sales_category": loads.agg_daily_sales_category_rows,
-        "agg_sales_country_channel": loads.agg_sales_country_channel_rows,
-        "agg_frequent_customers": loads.agg_frequent_customers_rows,
+        "fact_sales": lambda: facts.fact_of_order_sales(by_order),
+        "agg_daily_sales_product": lambda: by_product,
+        "agg_daily_sales_channel": lambda: rollups.agg_daily_sales_channel(by_order),
+        "agg_daily_sales_category": lambda: rollups.agg_daily_sales_category(by_product, ex.products),
+        "agg_sales_country_channel": lambda: rollups.agg_sales_country_channel(by_order, ex.customers),
+        "agg_frequent_customers": lambda: rollups.agg_frequent_customers(by_order),
     }
-    return builders[table](ex, lines, totals)
+    return builders[table]()
 
 
 def _natural_key(table: str) -> bool:
@@ -78,15 +79,12 @@ def _natural_key(table: str) -> bool:
                          "agg_sales_country_channel", "agg_frequent_customers")
 
 
-def staged_inputs(ex: Extracts, staging: Staging) -> tuple[DataFrame, DataFrame]:
-    """(lines, order totals): de-duplicated lines and their per-order totals, staged once.
-
-    The fact and the rollups grouped by order attributes read the order-grain
-    totals; the product and category rollups read the lines.
-    """
-    lines = staging.stage(loads.distinct_lines(ex), "lines")
-    totals = staging.stage(order_item_totals(lines), "order_totals")
-    return lines, totals
+def staged_sales(orders: DataFrame, lines: DataFrame, staging: Staging) -> tuple[DataFrame, DataFrame]:
+    """Lines totalled per order and per day and product, staged once for the fact and all rollups."""
+    by_order, by_product = run_concurrently([
+        lambda: staging.stage(facts.order_sales(orders, lines), "order-sales"),
+        lambda: staging.stage(rollups.agg_daily_sales_product(lines, orders), "product-days")])
+    return by_order, by_product
 
 
 def refresh_warehouse(spark: SparkSession, source_root: str,
@@ -107,9 +105,9 @@ def refresh_warehouse(spark: SparkSession, source_root: str,
         return lambda: publish_table(dimension_rows(ex, table, source), warehouse,
                                      schemas.WAREHOUSE[table], check_key=True)
 
-    def rollup(table, lines, totals):
+    def rollup(table, sales):
         def run():
-            rows = loads.number_rollup(table, rows_for(ex, table, lines, totals))
+            rows = loads.number_rollup(table, rows_for(ex, table, sales=sales))
             result = publish_table(rows, warehouse, schemas.WAREHOUSE[table],
                                    check_key=_natural_key(table), sort_within=("date_id",))
             if table == "agg_frequent_customers":
@@ -122,11 +120,11 @@ def refresh_warehouse(spark: SparkSession, source_root: str,
         first = [dimension(t, s) for t, s in DIMENSIONS]
         first.append(lambda: publish_table(loads.dim_date_rows(ex), warehouse, schemas.DIM_DATE,
                                            check_key=True))
-        first.append(lambda: staged_inputs(ex, staging))
-        *dims, (lines, totals) = run_concurrently(first)
-        fact = publish_table(rows_for(ex, "fact_sales", lines, totals), warehouse,
+        first.append(lambda: staged_sales(ex.orders, loads.distinct_lines(ex), staging))
+        *dims, sales = run_concurrently(first)
+        fact = publish_table(rows_for(ex, "fact_sales", sales=sales), warehouse,
                              schemas.FACT_SALES, check_key=True, sort_within=("date_id",))
-        rolled = run_concurrently([rollup(t, lines, totals) for t in ROLLUPS])
+        rolled = run_concurrently([rollup(t, sales) for t in ROLLUPS])
     report = [(r.table, r.row_count, r.published) for r in [*dims, fact, *rolled]]
     record_load(spark, warehouse, "refresh_warehouse",
                 [(table, None, None, rows if published else 0) for table, rows, published in report])
@@ -163,11 +161,12 @@ def refresh_days(spark: SparkSession, source_root: str, start: dt.date | None =
     missing = [t for t in DATED_TABLES if current_version(spark, warehouse, t) is None]
     with Staging(spark) as staging:
         if load_missing and missing:
-            whole = staged_inputs(ex, staging)
-            run_concurrently([lambda t=t: _load_whole(ex, warehouse, t, *whole) for t in missing])
-        lines = staging.stage(loads.distinct_by_id(lines_of_days(ex, start, end)), "lines-of-days")
-        totals = staging.stage(order_item_totals(lines), "totals-of-days")
-        report = run_concurrently([lambda t=t: _refresh_table(ex, warehouse, t, start, end, lines, totals)
+            whole = staged_sales(ex.orders, loads.distinct_lines(ex), staging)
+            run_concurrently([lambda t=t: _load_whole(ex, warehouse, t, whole) for t in missing])
+        lines = staging.stage(distinct_by_id(lines_of_days(ex, start, end)), "lines-of-days")
+        orders = ex.orders.where(F.col("order_date").between(start, end))
+        sales = staged_sales(orders, lines, staging)
+        report = run_concurrently([lambda t=t: _refresh_table(ex, warehouse, t, start, end, sales)
                                    for t in DATED_TABLES])
     record_load(spark, warehouse, "refresh_days", [(table, None, None, rows) for table, rows in report])
     return spark.createDataFrame(report, "table string, row_count bigint")
@@ -184,15 +183,15 @@ def lines_of_days(ex: Extracts, start: dt.date, end: dt.date) -> DataFrame:
     return ex.items.join(few_keys(ids), "order_id", "left_semi").select(*schemas.ORDER_ITEMS.column_names)
 
 
-def _load_whole(ex, warehouse, table, lines, totals) -> None:
-    publish_table(loads.number_rollup(table, rows_for(ex, table, lines, totals)), warehouse,
+def _load_whole(ex, warehouse, table, sales) -> None:
+    publish_table(loads.number_rollup(table, rows_for(ex, table, sales=sales)), warehouse,
                   schemas.WAREHOUSE[table], check_key=_natural_key(table), sort_within=("date_id",))
 
 
-def _refresh_table(ex, warehouse, table, start, end, lines, totals) -> tuple[str, int]:
+def _refresh_table(ex, warehouse, table, start, end, sales) -> tuple[str, int]:
     """Replace the range's rows of one table; the tables do not depend on each other."""
     spec = schemas.WAREHOUSE[table]
-    fresh = rows_for(ex, table, lines, totals).where(F.col("date_id").between(start, end))
+    fresh = rows_for(ex, table, sales=sales).where(F.col("date_id").between(start, end))
     if not _natural_key(table):
         fresh = loads.number_rollup(table, fresh, start=_next_id(ex.spark, warehouse, table, start, end))
     result = replace_dates(fresh, warehouse, spec, "date_id", start, end)
