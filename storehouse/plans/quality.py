@@ -19,6 +19,8 @@ from storehouse.operators import quality
 from storehouse.operators.keys import check_foreign_key, check_primary_key
 from storehouse.operators.lines import distinct_by_id, without_copies
 from storehouse.plans import loads
+from storehouse.plans.concurrent import run_concurrently
+from storehouse.plans.refresh import DATED_TABLES, rows_for, staged_sales
 from storehouse.schemas import TableSpec, _spec
 from storehouse.session import warehouse_dir
 from storehouse.sinks.publish import publish_table
@@ -326,37 +328,21 @@ def rollup_consistency_check(spark: SparkSession, source_root: str) -> DataFrame
     ex = Extracts(spark, source_root)
     lines = loads.distinct_lines(ex)
     money = schemas.T.DecimalType(30, 2)
-    all_lines = lines.agg(F.sum("quantity").alias("source_quantity"),
-                          F.sum("unit_price").cast(money).alias("source_sales"))
-    matched = lines.join(ex.orders.select(F.col("id").alias("__order")),
-                         lines["order_id"] == F.col("__order"), "left_semi").agg(
-        F.sum("quantity").alias("source_quantity"),
-        F.sum("unit_price").cast(money).alias("source_sales"))
-    tables = [
-        ("fact_sales", loads.fact_sales_rows(ex, lines), "quantity", "total", matched),
-        ("agg_daily_sales_product", loads.agg_daily_sales_product_rows(ex, lines),
-         "total_quantity", "total_sales", all_lines),
-        ("agg_daily_sales_channel", loads.agg_daily_sales_channel_rows(ex, lines),
-         "total_quantity", "total_sales", all_lines),
-        ("agg_daily_sales_category", loads.agg_daily_sales_category_rows(ex, lines),
-         "total_quantity", "total_sales", all_lines),
-        ("agg_sales_country_channel", loads.agg_sales_country_channel_rows(ex, lines),
-         "total_quantity", "total_sales", all_lines),
-        ("agg_frequent_customers", loads.agg_frequent_customers_rows(ex, lines),
-         "total_orders", "total_spent", all_lines),
-    ]
-    out = None
-    for name, rows, qty, sales, source in tables:
-        # The source totals are single-row scalar subqueries beside the table's totals.
-        source_quantity = source.select("source_quantity").scalar()
-        source_sales = source.select("source_sales").scalar()
-        part = rows.agg(F.sum(qty).cast("bigint").alias("total_quantity"),
-                        F.sum(sales).cast(money).alias("total_sales")).select(
-            F.lit(name).alias("table"), "total_quantity", "total_sales",
-            source_quantity.alias("source_quantity"), source_sales.alias("source_sales"))
-        part = part.withColumn(
-            "consistent",
-            F.col("total_quantity").eqNullSafe(F.col("source_quantity"))
-            & F.col("total_sales").eqNullSafe(F.col("source_sales")))
-        out = part if out is None else out.unionByName(part)
-    return out
+    measures = {"fact_sales": ("quantity", "total"), "agg_frequent_customers": ("total_orders", "total_spent")}
+
+    def sums(rows: DataFrame, quantity: str, sales: str):
+        return tuple(rows.agg(F.sum(quantity).cast("bigint"), F.sum(sales).cast(money)).first())
+
+    with Staging(spark) as staging:
+        grouped = staged_sales(ex.orders, lines, staging)
+        matched = lines.join(ex.orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+        all_lines, of_orders, *found = run_concurrently([
+            lambda: sums(lines, "quantity", "unit_price"), lambda: sums(matched, "quantity", "unit_price"),
+            *[lambda t=t: sums(rows_for(ex, t, sales=grouped), *measures.get(t, ("total_quantity", "total_sales")))
+              for t in DATED_TABLES]])
+    report = []
+    for table, total in zip(DATED_TABLES, found):
+        source = of_orders if table == "fact_sales" else all_lines
+        report.append((table, *total, *source, total == source))
+    return spark.createDataFrame(report, "table string, total_quantity bigint, total_sales decimal(30,2),"
+                                         " source_quantity bigint, source_sales decimal(30,2), consistent boolean")
