@@ -15,6 +15,7 @@ from storehouse import schemas
 from storehouse.plans import loads, refresh
 from storehouse.sinks.load_record import read_load_record
 from storehouse.sinks.publish import read_table, table_parts
+from storehouse.sinks.staging import Staging
 from storehouse.sources.extracts import Extracts
 from tests.oracle import spark_rows
 
@@ -121,3 +122,12 @@ def test_offending_rows_of_a_load_are_kept(spark, odd, warehouse):
                                        if r.customer_id is not None and r.customer_id not in customers}
     written = {r["table"]: r.rows_written for r in read_load_record(spark, warehouse).collect()}
     assert written == {"agg_daily_sales_product": 0, "agg_frequent_customers": rollup.count()}
+
+
+def test_fact_and_rollups_do_not_read_the_lines_again(spark, odd):
+    ex = Extracts(spark, odd)
+    with Staging(spark) as staging:
+        sales = refresh.staged_sales(ex.orders, loads.distinct_lines(ex), staging)
+        for table in refresh.DATED_TABLES:
+            files = refresh.rows_for(ex, table, sales=sales).inputFiles()
+            assert not any("order_items" in f or "customer_orders" in f for f in files)
