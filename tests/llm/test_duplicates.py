@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from storehouse.llm import groups
+from storehouse.llm import groups, passages
 from storehouse.llm.components import connected_components
 from storehouse.llm.near_duplicates import Similarity, fewest_matches, near_duplicates
 from storehouse.llm.passages import chains, common_words, repeated_passages
@@ -110,6 +110,16 @@ def test_passages_are_found_with_changes(documents, prose):
     assert repeated_passages(documents([])).count() == 0
 
 
+def test_passages_reach_over_blocks_of_long_texts(documents, prose, monkeypatch):
+    long, other = prose(400, 60), prose(90, 61)
+    rows = [(1, long, "a"), (1, f"{other} {prose(30, 62)}", "a"), (2, f"{prose(25, 63)} {' '.join(long.split()[70:330])}", "a"),
+            (3, f"{edited(other, 30, 12)} {prose(20, 64)}", "b"), (4, long, "b")]
+    whole = sorted(repeated_passages(documents(rows)).collect())
+    assert {(2, 1, 25, 285, 70, 330, 1.0), (4, 1, 0, 400, 0, 400, 1.0)} <= {tuple(r) for r in whole}
+    monkeypatch.setattr(passages, "BLOCK_WORDS", 16)
+    assert sorted(repeated_passages(documents(rows)).collect()) == whole
+
+
 def test_passages_of_lines_known_from_elsewhere_are_found(documents, prose):
     line, sentences = prose(12, 30), [prose(20, 40 + i) for i in range(4)]
     rows = [(1, f"{prose(30, 31)} {line} {prose(30, 32)}", "a"), (2, " ".join([line] * 5), "a"), (3, " ".join([line] * 5), "a")]
